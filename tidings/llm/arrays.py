@@ -55,25 +55,36 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1 <<
             first = end
 
 
-def gram_hashes(raw: np.ndarray, k: int) -> np.ndarray:
-    """Hash of the ``k`` bytes from each position; positions nearer than ``k``
-    to the end are left out.  Built by doubling, so it takes log2(k) passes."""
-    if len(raw) < k:
-        return np.zeros(0, np.uint64)
-    power, factor = BYTE_CODES[raw], STEP
-    out, done = None, 0
-    size = 1
-    while True:
-        if k & size:
-            if out is None:
-                out = power[: len(raw) - size + 1].copy()
-            else:
-                n = len(raw) - done - size + 1
-                out = out[:n] * factor + power[done : done + n]
-            done += size
-        if done == k:
-            return mix(out[: len(raw) - k + 1])
-        n = len(power) - size
-        power = power[:n] * factor + power[size : size + n]
-        factor = factor * factor + np.uint64(2)
+class Grams:
+    """Hashes of runs of bytes, from tables for runs of 1, 2, 4, ... bytes.
+
+    Positions too near the end for a run have no hash."""
+
+    def __init__(self, raw: np.ndarray, longest: int):
+        self.tables, self.factors = [BYTE_CODES[raw]], [STEP]
+        with np.errstate(over="ignore"):
+            while 2 << (len(self.tables) - 1) <= longest:
+                last, size, factor = self.tables[-1], 1 << (len(self.tables) - 1), self.factors[-1]
+                self.tables.append(last[: max(0, len(last) - size)] * factor + last[size:])
+                self.factors.append(factor * factor + np.uint64(2))
+
+    def hashes(self, k: int, at: np.ndarray | slice | None = None) -> np.ndarray:
+        """Hash of the ``k`` bytes from each position, or from those ``at``."""
+        n = len(self.tables[0]) - k + 1
+        out, done = None, 0
+        for level in reversed(range(len(self.tables))):
+            if k >> level & 1:
+                part = self.tables[level][done : done + n] if at is None else self.tables[level][at + done]
+                out = part if out is None else out * self.factors[level] + part
+                done += 1 << level
+        return mix(out)
+
+
+def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of the ``width`` values from each position."""
+    out, size = values, 1
+    while 2 * size <= width:
+        out = np.minimum(out[:-size], out[size:])
         size *= 2
+    n = len(values) - width + 1
+    return np.minimum(out[:n], out[width - size : width - size + n])

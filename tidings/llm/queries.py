@@ -16,9 +16,11 @@ from tidings.llm.fingerprints import edited_fingerprints
 from tidings.llm.language import fit_languages, identify_languages
 from tidings.llm.lines import dedup_lines
 from tidings.llm.mixing import mix_sources
+from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_vectors
 from tidings.llm.packing import pack_documents
 from tidings.llm.sharding import shard_documents
+from tidings.llm.substrings import remove_repeated_passages
 from tidings.llm.urls import Rule, filter_urls
 from tidings.sources.tables import read_table
 
@@ -92,3 +94,14 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document, and how like it is to an edited version and to the next one."""
     return edited_fingerprints(read_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates(read_table(spark, root, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
+    kept = remove_repeated_passages(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
