@@ -21,27 +21,39 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return fwd.unionByName(back).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node id reachable from each node.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; rounds stop when no label changes.  The number
-    of rounds is bounded by the graph's diameter.
+    Rounds of two steps turn every component into a star around its smallest
+    node.  First each node links its larger neighbours to the smallest node it
+    knows, then its smaller ones.  The number of rounds grows with the logarithm
+    of a component's size, also for long chains; they stop when nothing changes.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = undirected(edges).checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = adj.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        best = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        new = best.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        done = changed.limit(1).count() == 0
-        labels = new
-        if done:
+    ensure_checkpoint_dir(nodes.sparkSession)
+    links = undirected(edges).where(F.col("a") > F.col("b")).checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        known = both.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+        upward = (
+            both.join(known, F.col("a") == F.col("_a"))
+            .where(F.col("b") > F.col("a"))
+            .select(F.col("b").alias("a"), F.least("_a", "_least").alias("b"))
+            .distinct()
+        )
+        known = upward.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+        downward = (
+            upward.join(known, F.col("a") == F.col("_a"))
+            .where(F.col("b") != F.col("_least"))
+            .select(F.col("b").alias("a"), F.col("_least").alias("b"))
+        )
+        links = downward.unionByName(known.select(F.col("_a").alias("a"), F.col("_least").alias("b"))).distinct().checkpoint()
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = now
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("_root"))
+    return nodes.select("node").distinct().join(stars, "node", "left").select("node", F.coalesce("_root", "node").alias("component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200) -> DataFrame:
