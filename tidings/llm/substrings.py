@@ -219,4 +219,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return docs.join(removed, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "windows", "strings").mapInArrow(cut, KEPT)
+    # rows without an id stay out of the join, so both joins read one exchange of the texts
+    marked = known.join(removed, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "windows", "strings")
+    nameless = docs.where(F.col("doc_id").isNull())
+    none = F.lit(None).cast("array<bigint>")
+    whole = nameless.select("doc_id", "text", none.alias("windows"), none.alias("strings"))
+    return marked.mapInArrow(cut, KEPT).unionByName(whole.mapInArrow(cut, KEPT))
