@@ -123,10 +123,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     following = next_documents(docs.select("doc_id", F.length("text").alias("n_chars"))).checkpoint()
+    # named so that both joins read the texts from one exchange
+    owners = following.select(F.col("doc_id").alias("_owner"), "next_id", "quarter")
     heads = (
-        docs.select(F.col("doc_id").alias("next_id"), "text")
-        .join(following, "next_id")
-        .groupBy("doc_id")
+        docs.join(owners, F.col("doc_id") == F.col("next_id"))
+        .groupBy(F.col("_owner"))
         .agg(F.min(F.substring(F.col("text"), F.lit(1), F.col("quarter"))).alias("_head"))
     )
     n = F.length("text")
@@ -136,7 +137,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     digest = [F.conv(F.substring("_sha", 16 * i + 1, 16), 16, -10).cast("long").alias(f"_d{i}") for i in range(4)]
     versions = F.array(F.struct(F.lit(0).alias("version"), F.col("text")), F.struct(F.lit(1).alias("version"), F.col("_edited").alias("text")))
     texts = (
-        docs.join(heads, "doc_id")
+        docs.join(heads, F.col("doc_id") == F.col("_owner"))
         .select("doc_id", F.monotonically_increasing_id().alias("_row"), n.cast("long").alias("n_chars"), "text", edited.alias("_edited"))
         .withColumn("_sha", F.sha2("_edited", 256))
         .select("doc_id", "_row", "n_chars", *digest, F.explode(versions).alias("_v"))

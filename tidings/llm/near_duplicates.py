@@ -161,9 +161,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
             close = bag_similarity(shingle_bags(part.column(2)), shingle_bags(part.column(3))) >= similarity
             yield part.select([0, 1]).filter(pa.array(close))
 
-    texts = docs.select(F.col("doc_id").alias("one"), "text")
-    others = docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
-    both = pairs.join(texts, "one").join(others, "other").select("one", "other", "text", "other_text")
+    # both joins match doc_id, so they read the texts from one exchange
+    with_one = pairs.join(docs, F.col("one") == F.col("doc_id")).select("one", "other", F.col("text").alias("_text"))
+    both = with_one.join(docs, F.col("other") == F.col("doc_id")).select("one", "other", F.col("_text"), "text")
     return both.mapInArrow(compare, "one bigint, other bigint")
 
 

@@ -136,7 +136,7 @@ def nearest_vectors(
 
     def search(index: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(index) or not len(wanted):
-            return pd.DataFrame({"rep": [], "ids": [], "score": []})
+            return pd.DataFrame({"rep": [], "ids": [], "score": []}, dtype=object)
         points, asks = np.stack(index["embedding"]), np.stack(wanted["embedding"])
         found = PrefixForest(points, trees).search(asks, k + 1, missed)
         lengths = np.sqrt((points * points).sum(1))

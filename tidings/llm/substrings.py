@@ -66,10 +66,12 @@ def find_windows(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
 def settle(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by window and document without repeats, and whether each is the first holder."""
     order = np.lexsort((docs, windows))
+    if not len(order):
+        return order, np.zeros(0, bool)
     w, d = windows[order], docs[order]
     single = np.append(True, (w[1:] != w[:-1]) | (d[1:] != d[:-1]))
     order, w = order[single], w[single]
-    return order, np.append(True, w[1:] != w[:-1])[: len(order)]
+    return order, np.append(True, w[1:] != w[:-1])
 
 
 def look_up_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
