@@ -96,7 +96,8 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1500, clusters:
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & has_letters(F.col("text")))
     counts = labelled.groupBy(F.col("lang").alias("_lang")).agg((F.lit(float(rows_per_language)) / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = labelled.join(counts, F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("text", "lang")
+    # one row per language, fewer than the model itself has, so the texts needn't move
+    sample = labelled.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("text", "lang")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", most_rows=ROWS_AT_ONCE):

@@ -20,6 +20,9 @@ WORDS = r"[^\x20\x09-\x0D]+"
 HASH_BITS = 63
 # Bits of the hash that are left below each refinement step; the last is exact.
 STEPS = (51, 39, 27, 0)
+# Up to so many sources, their limits are sent to every task, which keeps the
+# documents of a large source spread out; beyond it Spark picks the join.
+SENT_SOURCES = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -74,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     ).checkpoint()
     plan = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
     repeats = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
-    plan = plan.withColumn("_repeats", repeats)
+    plan = plan.withColumn("_repeats", repeats).checkpoint()
+    per_source = F.broadcast if plan.count() <= SENT_SOURCES else lambda table: table
     edge = plan.select(
         F.col("source").alias("_source"),
         F.floor(F.col("target") - F.col("_repeats") * F.col("source_size")).alias("_need"),
@@ -83,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
     above = HASH_BITS
     for step in STEPS:
         inside = sized.join(
-            edge, F.col("source").eqNullSafe(F.col("_source")) & (F.shiftright("_hash", above) == F.col("_edge"))
+            per_source(edge), F.col("source").eqNullSafe(F.col("_source")) & (F.shiftright("_hash", above) == F.col("_edge"))
         )
         buckets = inside.groupBy("_source", F.shiftright("_hash", step).alias("_bucket")).agg(
             F.max("_need").alias("_need"), F.sum("size").alias("_words"), F.count(F.lit(1)).alias("_rows")
@@ -105,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], share: float = 1.0, m
         .when(F.col("_hash") == F.col("_edge"), F.least("size", F.floor(F.col("_need") / F.col("_rows"))))
         .otherwise(F.lit(0))
     )
-    return sized.join(limits, F.col("source").eqNullSafe(F.col("_name"))).select(
+    return sized.join(per_source(limits), F.col("source").eqNullSafe(F.col("_name"))).select(
         "doc_id",
         "source",
         "size",
