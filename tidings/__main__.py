@@ -47,10 +47,7 @@ def main(argv: list[str]) -> int:
     job = _find(name)
     kwargs = {"out_dir": argv[2]} if len(argv) > 2 else {}
     try:
-        if name == "quality_gate":
-            job(spark, root, raise_on_failure=True, **kwargs).show(100, truncate=False)
-        else:
-            job(spark, root, **kwargs).show(50, truncate=False)
+        job(spark, root, **kwargs).show(100, truncate=False)
     except QualityGateError as exc:
         print(exc, file=sys.stderr)
         return 1

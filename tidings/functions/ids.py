@@ -22,6 +22,8 @@ def is_invalid_id(c: Column, data_type: DataType) -> Column:
         return c.isNotNull() & ~(c.rlike(_SIGNED_DIGITS) & fits)
     if isinstance(data_type, (DecimalType, FractionalType)):
         whole = c == F.floor(c)
-        in_range = (c >= F.lit(-(2**63))) & (c <= F.lit(2**63 - 1))
+        # 2^63 - 1 has no floating-point form and would round up to 2^63
+        below = c <= F.lit(2**63 - 1) if isinstance(data_type, DecimalType) else c < F.lit(2.0**63)
+        in_range = (c >= F.lit(-(2**63))) & below
         return c.isNotNull() & ~(whole & in_range)
     return c.isNotNull()

@@ -103,13 +103,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     return ranks.select("node", F.col("rank").alias("pagerank"))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """``(node, label)`` by synchronous label propagation on a weighted,
-    undirected graph ``(src, dst, weight)``: each round a node adopts the label
-    with the largest total edge weight among its neighbours (smallest label on
-    a tie) and keeps its own when it has none."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+def label_propagation(nodes: DataFrame, edges: DataFrame, most_rounds: int = 100) -> DataFrame:
+    """``(node, label)`` by label propagation on a weighted, undirected graph
+    ``(src, dst, weight)``.
+
+    A node changes to the label with the largest total edge weight among its
+    neighbours (smallest label on a tie) if that beats its own.  In each round
+    about half of the nodes may change, picked by a hash of node and round;
+    otherwise a hub and its neighbours would swap labels forever.  Ends when no
+    node wants to change, else raises after ``most_rounds``.
+    """
+    ensure_checkpoint_dir(nodes.sparkSession)
     fwd = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), "weight")
     back = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
     adj = (
@@ -120,18 +124,24 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> D
         .checkpoint()
     )
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(rounds):
+    for turn in range(most_rounds):
         votes = (
             adj.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"), "label")
+            .groupBy(F.col("b").alias("node"), F.col("label").alias("_new"))
             .agg(F.sum("weight").alias("_w"))
         )
-        best = votes.groupBy("node").agg(F.max(F.struct(F.col("_w"), F.negative(F.col("label")).alias("_neg"))).alias("_b"))
-        adopted = best.select("node", F.negative(F.col("_b._neg")).alias("_new"))
-        new = labels.join(adopted, "node", "left").select("node", F.coalesce("_new", "label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        done = changed.limit(1).count() == 0
-        labels = new
-        if done:
-            break
-    return labels
+        stays = (F.col("_new") == F.col("label")).alias("_stays")
+        best = (
+            votes.join(labels, "node")
+            .groupBy("node")
+            .agg(F.max(F.struct("_w", stays, F.negative(F.col("_new")).alias("_neg"))).alias("_b"))
+            .where(~F.col("_b._stays"))
+            .select("node", F.negative(F.col("_b._neg")).alias("_new"))
+        )
+        in_turn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
+        adopted = F.when(in_turn, F.coalesce("_new", "label")).otherwise(F.col("label")).alias("label")
+        state = labels.join(best, "node", "left").select("node", adopted, F.col("_new").isNotNull().alias("_open")).checkpoint()
+        labels = state.select("node", "label")
+        if not state.where("_open").limit(1).count():
+            return labels
+    raise RuntimeError(f"labels still change after {most_rounds} rounds")

@@ -74,7 +74,7 @@ def gate_report(required_report: DataFrame, id_report: DataFrame, id_table: str
 
 def enforce(report: DataFrame) -> None:
     """Raise :class:`QualityGateError` naming every failed check."""
-    failed = report.where(~F.col("passed")).limit(1000).collect()
+    failed = report.where(~F.col("passed")).collect()
     if failed:
         names = ", ".join(f"{r.table_name}.{r.column_name} ({r.check_name})" for r in failed)
         raise QualityGateError(f"quality checks failed: {names}")

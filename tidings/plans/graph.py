@@ -63,12 +63,12 @@ def retweet_components(raw: DataFrame) -> DataFrame:
     )
 
 
-def community_label_propagation(raw: DataFrame, rounds: int = 10) -> DataFrame:
+def community_label_propagation(raw: DataFrame) -> DataFrame:
     """``(user_id, community_id, community_size)``: communities of users on the
     weighted, undirected interaction graph by label propagation."""
     g = weighted_graph(raw)
     nodes = g.select(F.col("src").alias("node")).unionByName(g.select(F.col("dst").alias("node"))).distinct()
-    labels = label_propagation(nodes, g, rounds=rounds)
+    labels = label_propagation(nodes, g)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("user_id"), F.col("label").alias("community_id"), "community_size"

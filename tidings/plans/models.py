@@ -9,7 +9,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     StandardScaler,
     StringIndexer,
@@ -49,7 +48,7 @@ def sentiment_pipeline() -> Pipeline:
     """Hashed term frequencies, IDF weighting, multinomial logistic regression."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="keep"),
+            StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
             IDF(inputCol="tf", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial", regParam=0.02, maxIter=100),
@@ -57,6 +56,11 @@ def sentiment_pipeline() -> Pipeline:
     )
 
 
+def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """Apply all stages but the first, which only numbers the known labels."""
+    return PipelineModel(model.stages[1:]).transform(posts)
+
+
 def sentiment_train(raw: DataFrame, labels: DataFrame, model_path: str | None = None) -> tuple[DataFrame, PipelineModel]:
     """Fit on labelled posts whose id is not a multiple of 5, report held-out
     ``(n_train, n_test, accuracy, baseline_accuracy)`` and save the model."""
@@ -66,7 +70,7 @@ def sentiment_train(raw: DataFrame, labels: DataFrame, model_path: str | None =
     model = sentiment_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    predicted = model.transform(test)
+    predicted = predict(model, test)
     idx = model.stages[0].labels
     mapping = F.array(*[F.lit(x) for x in idx])
     predicted = predicted.withColumn("_pred", F.element_at(mapping, F.col("prediction").cast("int") + 1))
@@ -88,8 +92,8 @@ def sentiment_train(raw: DataFrame, labels: DataFrame, model_path: str | None =
 
 def sentiment_score(raw: DataFrame, model: PipelineModel, lang: str = "en") -> DataFrame:
     """``(tweet_id, label, p_label, day)`` for every distinct English original post."""
-    posts = _post_words(raw).where((F.col("lang") == lang) & F.col("retweeted_status").isNull())
-    scored = model.transform(posts.withColumn("label", F.lit(None).cast("string")))
+    posts = _post_words(raw.where((F.col("lang") == lang) & F.col("retweeted_status").isNull()))
+    scored = predict(model, posts)
     idx = model.stages[0].labels
     mapping = F.array(*[F.lit(x) for x in idx])
     probs = vector_to_array("probability")
@@ -97,7 +101,7 @@ def sentiment_score(raw: DataFrame, model: PipelineModel, lang: str = "en") -> D
         "tweet_id",
         "created_at",
         F.element_at(mapping, F.col("prediction").cast("int") + 1).alias("label"),
-        F.array_max(F.slice(probs, 1, len(idx))).alias("p_label"),
+        F.array_max(probs).alias("p_label"),
     )
     return with_post_time(out).select("tweet_id", "label", "p_label", "day")
 
@@ -113,24 +117,18 @@ def daily_sentiment_index(scored: DataFrame) -> DataFrame:
     return daily.withColumn("index", F.col("share_positive") - F.col("share_negative"))
 
 
-def topic_model(raw: DataFrame, stop_words: DataFrame, k: int = 8, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """LDA topics of English posts: ``(topic, top_words)`` and per-post
-    ``(tweet_id, topic, topic_mixture)``."""
-    stops = stopword_list(stop_words) or []
+def topic_model(raw: DataFrame, stop_words: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """LDA topics of English posts: ``(tweet_id, topic, topic_mixture)``.  Words
+    are hashed to a fixed number of features, so rare ones count as well."""
+    stops = stopword_list(stop_words)
     posts = distinct_posts(english(raw), ["extended_tweet"]).select(
         F.col("id").alias("tweet_id"), without_stopwords(words(full_text()), stops).alias("tokens")
     ).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 14, minDF=2.0)
-    cv_model = cv.fit(posts)
-    vectors = cv_model.transform(posts)
+    vectors = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 14).transform(posts)
     lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online").fit(vectors)
-    vocab = F.array(*[F.lit(w) for w in cv_model.vocabulary])
-    topics = lda.describeTopics(10).select(
-        "topic", F.transform("termIndices", lambda i: F.element_at(vocab, i + 1)).alias("top_words")
-    )
     mix = lda.transform(vectors).select("tweet_id", vector_to_array("topicDistribution").alias("topic_mixture"))
     mix = mix.withColumn("topic", F.array_position("topic_mixture", F.array_max("topic_mixture")).cast("int") - 1)
-    return topics, mix.select("tweet_id", "topic", "topic_mixture")
+    return mix.select("tweet_id", "topic", "topic_mixture")
 
 
 def word_embeddings(raw: DataFrame, stop_words: DataFrame, neighbours: int = 5, seed: int = 11) -> DataFrame:
@@ -138,13 +136,15 @@ def word_embeddings(raw: DataFrame, stop_words: DataFrame, neighbours: int = 5,
     cosine similarity of Word2Vec vectors.  Candidates come from random
     hyperplane signatures (bands of bits), so no word is compared with the
     whole vocabulary."""
-    stops = stopword_list(stop_words) or []
+    stops = stopword_list(stop_words)
     posts = english(raw).select(without_stopwords(words(full_text()), stops).alias("tokens")).where(F.size("tokens") > 1)
-    model = Word2Vec(vectorSize=32, minCount=3, seed=seed, inputCol="tokens", outputCol="v", maxIter=3).fit(posts)
+    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = Word2Vec(vectorSize=32, minCount=1, numPartitions=parts, seed=seed, inputCol="tokens", outputCol="v", maxIter=3).fit(posts)
     vecs = model.getVectors().select("word", vector_to_array("vector").alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
     vecs = vecs.select("word", F.transform("v", lambda x: x / norm).alias("u"))
-    n_bands, bits = 8, 6
+    # a bucket of a band holds about 32 words, however many there are
+    n_bands, bits = 12, max(1, (vecs.count() // 32).bit_length())
     planes = _planes(n_bands * bits, 32, seed)
     sig = F.array(
         *[
@@ -216,7 +216,7 @@ def account_features(raw: DataFrame) -> DataFrame:
         "daily_cv",
         "active_hours",
         (1.0 - F.least(F.lit(1.0), F.col("_distinct_texts") / F.col("n_posts"))).alias("repeat_share"),
-        (F.col("_desc").rlike("automat|bot|ticker|every few minutes") | F.col("_name").rlike("bot")).alias("profile_says_bot"),
+        (F.col("_desc").rlike(r"\b(automat\w*|bots?|ticker)\b|every few minutes") | F.col("_name").rlike("bot")).alias("profile_says_bot"),
     )
 
 
@@ -284,8 +284,7 @@ def daily_sentiment_index_job(spark: SparkSession, root: str, model_path: str |
 
 
 def topic_model_posts_job(spark: SparkSession, root: str) -> DataFrame:
-    _, mix = topic_model(read_raw_posts(spark, root), read_table(spark, root, "stop_words"))
-    return mix
+    return topic_model(read_raw_posts(spark, root), read_table(spark, root, "stop_words"))
 
 
 def word_embeddings_job(spark: SparkSession, root: str) -> DataFrame:

@@ -35,14 +35,18 @@ def check_id_columns_job(spark: SparkSession, root: str, out_dir: str | None = N
     return check_id_columns(tables["Tweets"])
 
 
+def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The report of :func:`quality_gate_job`, also if checks failed."""
+    return quality_gate_job(spark, root, raise_on_failure=False)
+
+
 def quality_gate_job(
-    spark: SparkSession, root: str, out_dir: str | None = None, raise_on_failure: bool = False
+    spark: SparkSession, root: str, out_dir: str | None = None, raise_on_failure: bool = True
 ) -> DataFrame:
     """Run every check, write the report, and return it as written.
 
-    With ``raise_on_failure`` the job then fails (:class:`QualityGateError`)
-    when any check failed; the report is always written first.  The command
-    line runner (``python -m tidings quality_gate``) sets it.
+    The job then fails (:class:`QualityGateError`) when any check failed, unless
+    only the report is asked for; the report is always written first.
     """
     out_dir = out_dir or fresh_output_dir(spark, "quality_gate")
     tables = _written_tables(spark, root, out_dir)
