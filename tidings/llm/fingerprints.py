@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidings.config import ensure_checkpoint_dir
 from tidings.operators.common import global_rank
 
-SAMPLES = 12
+SAMPLES = 24
 # Gamma(2, 1) values at evenly spaced chances, read by bits of a hash.
 CHANCE_BITS = 9
 # A sample keeps the score's leading bits above the sampled term's, so the
