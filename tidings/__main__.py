@@ -18,6 +18,7 @@ from tidings.plans import (
     lines,
     merges,
     models,
+    publish,
     quality,
     similarity,
     sketches,
@@ -27,7 +28,7 @@ from tidings.plans import (
     words,
 )
 
-_MODULES = [activity, calendar, etl, graph, labels, lines, merges, models, quality, similarity, sketches, social, timeline, users, words]
+_MODULES = [activity, calendar, etl, graph, labels, lines, merges, models, publish, quality, similarity, sketches, social, timeline, users, words]
 
 
 def _find(name: str):

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidings.config import ensure_checkpoint_dir
+from tidings.sources.tables import read_if_present
 
 DEFAULT_BUCKETS = 64
 
@@ -36,13 +36,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     return best.select(*keys, F.col("_b._o").alias(order_col), *[F.col(f"_b.{c}").alias(c) for c in others])
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 DELETED = "_deleted"
 
 
@@ -64,7 +57,7 @@ def upsert(
     """
     ensure_checkpoint_dir(spark)
     incoming = incoming.withColumn(DELETED, F.lit(False))
-    current = read_bucketed(spark, path)
+    current = read_if_present(spark, path)
     if current is None:
         combined = incoming
         touched = None

@@ -54,11 +54,19 @@ def scan_parquet(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}")
 
 
-def sink_parquet(df: DataFrame, root: str, table: str) -> str:
-    """Replace the whole table ``root/table``; returns its path."""
+def sink_parquet(df: DataFrame, root: str, table: str, partition_by: str | None = None) -> str:
+    """Replace the whole table ``root/table``; returns its path.
+
+    With ``partition_by`` the table has one folder per value of that column.
+    A value with many rows is written by several tasks."""
     root = root[:-1] if root.endswith("/") else root
     path = f"{root}/{table}"
-    df.write.mode("overwrite").parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+            partition_by
+        ).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 

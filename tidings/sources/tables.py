@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidings.schemas import RAW_POST_SCHEMA
 
@@ -17,13 +19,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_raw_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Raw post records (``tweet_raw``) with the declared nested schema plus
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet.  Any other
+    trouble with it is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_raw_posts(spark: SparkSession, root: str, name: str = "tweet_raw") -> DataFrame:
+    """Raw post records of table ``name`` with the declared nested schema plus
     ``source_file``.  Fields missing from the stored file come back as null."""
-    df = read_table(spark, root, "tweet_raw")
+    df = read_table(spark, root, name)
     present = set(df.columns)
-    from pyspark.sql import functions as F
-
     cols = []
     for field in RAW_POST_SCHEMA.fields:
         if field.name in present:
