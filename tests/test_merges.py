@@ -1,8 +1,13 @@
 """Upserts are idempotent and an interrupted incremental ingest ends like a
 full rebuild."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tests.helpers import rows_of
+from tidings.operators.posts import flatten_posts
 from tidings.plans.etl import build_users
 from tidings.plans.merges import current_posts, drop_post_versions, incremental_ingest, merge_posts, raw_post_versions, current_users
 from tidings.sources.tables import read_raw_posts, read_table
@@ -16,8 +21,26 @@ def test_incremental_ingest_resumes_after_a_stop(spark, tmp_out):
     users = current_users(spark, f"{tmp_out}/Users")
     cols = users.columns
     assert rows_of(users, cols) == rows_of(build_users(raw), cols)
-    tweets = spark.read.parquet(f"{tmp_out}/Tweets")
-    assert tweets.count() == raw.count()
+    tweets = spark.read.parquet(f"{tmp_out}/Tweets").drop("batch_id")
+    assert rows_of(tweets, tweets.columns) == rows_of(flatten_posts(raw, keep=("source_file",)), tweets.columns)
+
+
+def test_a_small_change_leaves_other_folders_of_posts_alone(spark, tmp_out):
+    path = f"{tmp_out}/posts"
+    raw = read_raw_posts(spark, data_dir("sf0.001"))
+    versions = raw_post_versions(raw)
+    merge_posts(spark, path, versions)
+
+    def files():
+        return {str(f.relative_to(path)) for f in Path(path).rglob("*.parquet")}
+
+    before = files()
+    newest = versions.agg({"tweet_id": "max"}).first()[0]
+    deletes = spark.createDataFrame([(newest,)], "tweet_id bigint")
+    merge_posts(spark, path, versions.where(F.col("tweet_id") == newest), deletes)
+    changed = {name.split("/")[0] for name in before ^ files()}
+    assert len(changed) == 1 < len({name.split("/")[0] for name in before})
+    assert current_posts(spark, path).where(F.col("tweet_id") == newest).count() == 0
 
 
 def test_post_upsert_is_idempotent(spark, tmp_out):

@@ -1,6 +1,7 @@
 """Keyed upserts into a Parquet table without rewriting it whole.
 
-The table is hash-partitioned on its key into ``bucket=<n>`` folders.  An
+The table is partitioned on its key into ``bucket=<n>`` folders, by hash or by a
+rule of the caller's that keeps keys changed together in few folders.  An
 upsert reads only the buckets its incoming keys touch, keeps the greatest
 version per key (by an order column stored with each row), drops deleted
 keys, and replaces just those buckets (dynamic partition overwrite).  The
@@ -10,7 +11,7 @@ replaces.  Re-applying the same batch leaves the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir
@@ -27,16 +28,17 @@ def bucket_of(key: str | list[str], n_buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(n_buckets)).cast("int")
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
-    """One row per key: the greatest ``order_col`` (a struct), via a partial
-    and final aggregate."""
-    keys = _keys(key)
-    others = [c for c in df.columns if c not in (*keys, order_col)]
-    best = df.groupBy(*keys).agg(F.max(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in others])).alias("_b"))
-    return best.select(*keys, F.col("_b._o").alias(order_col), *[F.col(f"_b.{c}").alias(c) for c in others])
+DELETED = "_deleted"
 
 
-DELETED = "_deleted"
+def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
+    """One row per key: the greatest ``order_col`` (a struct), deleted if any row
+    of the key is.  One partial and final aggregate."""
+    keys = _keys(key)
+    others = [c for c in df.columns if c not in (*keys, order_col, DELETED)]
+    best = F.max(F.struct(F.col(order_col).alias("_o"), *[F.col(c) for c in others])).alias("_b")
+    merged = df.groupBy(*keys).agg(best, F.max(DELETED).alias(DELETED))
+    return merged.select(*keys, F.col("_b._o").alias(order_col), *[F.col(f"_b.{c}").alias(c) for c in others], DELETED)
 
 
 def upsert(
@@ -47,52 +49,38 @@ def upsert(
     order_col: str,
     deletes: DataFrame | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
+    bucket: Column | None = None,
 ) -> None:
     """Merge ``incoming`` rows (the table's columns without ``bucket`` and
-    ``_deleted``) into the bucketed table at ``path``.
+    ``_deleted``) into the table at ``path``.
 
-    Keys in ``deletes`` (a one-column DataFrame named ``key``) are kept as
-    tombstones (``_deleted`` true) that stay deleted in later merges;
-    :func:`live_rows` hides them.  Nothing is ever removed from storage.
+    ``bucket`` is a number computed from the key, by default one of ``n_buckets``
+    by hash; it must stay the same over a table's life.  Keys in ``deletes`` (a
+    DataFrame with the key columns) are kept as tombstones (``_deleted`` true)
+    that stay deleted in later merges; :func:`live_rows` hides them.
     """
     ensure_checkpoint_dir(spark)
-    incoming = incoming.withColumn(DELETED, F.lit(False))
+    bucket = bucket_of(key, n_buckets) if bucket is None else bucket
+    changes = incoming.withColumn(DELETED, F.lit(False))
+    if deletes is not None:
+        # without an order a tombstone never replaces the values of its key
+        gone = deletes.select(*_keys(key)).distinct().withColumn(DELETED, F.lit(True))
+        changes = changes.unionByName(gone, allowMissingColumns=True)
     current = read_if_present(spark, path)
-    if current is None:
-        combined = incoming
-        touched = None
-    else:
-        changes = incoming.select(*_keys(key))
-        if deletes is not None:
-            changes = changes.unionByName(deletes.select(*_keys(key)))
-        # at most n_buckets values, so collecting them is bounded
-        touched = [r.b for r in changes.select(bucket_of(key, n_buckets).alias("b")).distinct().collect()]
+    if current is not None:
+        # one number per folder of the table
+        touched = [r.b for r in changes.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return
         existing = current.where(F.col("bucket").isin(touched)).drop("bucket")
-        combined = existing.unionByName(incoming.select(*existing.columns))
-    flags = combined.groupBy(*_keys(key)).agg(F.max(DELETED).alias("_was_deleted"))
-    merged = latest_per_key(combined.drop(DELETED), key, order_col).join(flags, key)
-    if deletes is not None:
-        gone = deletes.select(*_keys(key)).distinct().withColumn("_now_deleted", F.lit(True))
-        merged = merged.join(gone, key, "full")
-    else:
-        merged = merged.withColumn("_now_deleted", F.lit(False))
-    deleted = F.coalesce(F.col("_was_deleted"), F.lit(False)) | F.coalesce(F.col("_now_deleted"), F.lit(False))
-    merged = merged.withColumn(DELETED, deleted).drop("_was_deleted", "_now_deleted")
-    merged = merged.withColumn("bucket", bucket_of(key, n_buckets))
-    if touched is None:
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        return
-    # every touched bucket holds at least the touching key, so each is replaced
-    (
-        merged.checkpoint()
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+        changes = existing.unionByName(changes.select(*existing.columns))
+    merged = latest_per_key(changes, key, order_col).withColumn("bucket", bucket)
+    if current is not None:
+        merged = merged.checkpoint()
+    # every touched bucket holds at least the touching key, so each is replaced;
+    # a large one is written by several tasks
+    writer = merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("bucket").parquet(path)
 
 
 def live_rows(table: DataFrame) -> DataFrame:

@@ -5,20 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tidings.config import fresh_output_dir
+from tidings.config import ensure_checkpoint_dir, fresh_output_dir
 from tidings.functions.time import delivery_week
 from tidings.operators.posts import flatten_posts
 from tidings.operators.profiles import latest_profiles, profile_snapshots
 from tidings.operators.upsert import live_rows, upsert
 from tidings.schemas import TWEETS_COLUMNS, USERS_COLUMNS
 from tidings.sources.lines import classify_lines, delete_notices, parse_post_lines
-from tidings.sources.tables import read_raw_posts, read_table
+from tidings.sources.tables import read_if_present, read_raw_posts, read_table
 
 _VERSION = "_version"
 _ORDER = "_order"
 SOURCE_RAW, SOURCE_DROP = 0, 1
+# Post ids rise with time.  Those that agree above this many bits, a few days of
+# posts at most, share a folder, so a later drop touches few of them.
+ID_BITS_PER_FOLDER = 48
 
 
 def raw_post_versions(raw: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def drop_post_versions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def merge_posts(spark: SparkSession, path: str, versions: DataFrame, deletes: DataFrame | None = None) -> None:
     """Upsert post versions into the current posts table at ``path``."""
-    upsert(spark, path, versions, key="tweet_id", order_col=_VERSION, deletes=deletes)
+    upsert(spark, path, versions, key="tweet_id", order_col=_VERSION, deletes=deletes, bucket=F.shiftright("tweet_id", ID_BITS_PER_FOLDER))
 
 
 def current_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -68,55 +70,46 @@ def current_users(spark: SparkSession, path: str) -> DataFrame:
 # -- incremental ingest -------------------------------------------------------
 
 
-def _processed_files(spark: SparkSession, state_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(state_path)
-    except AnalysisException:
-        return None
+def pending_files(raw: DataFrame, done: DataFrame | None) -> DataFrame:
+    """``(source_file, week)`` of the files of ``raw`` not yet in ``done``."""
+    files = raw.select("source_file").distinct().withColumn("week", delivery_week("source_file"))
+    return files if done is None else files.join(done, "source_file", "left_anti")
 
 
 def incremental_ingest(spark: SparkSession, raw: DataFrame, out_dir: str, max_batches: int | None = None) -> int:
     """Ingest ``raw`` one delivery week at a time into ``out_dir``.
 
-    Each batch writes its ``Tweets`` rows (plus ``source_file``) into its own
-    ``batch_id`` partition (replaced if the batch is redone), merges its
+    The files are listed once.  Each batch reads only the part of ``raw`` that
+    holds its files, writes its ``Tweets`` rows (plus ``source_file``) into its
+    own ``batch_id`` partition (replaced if the batch is redone), merges its
     profiles into ``Users``, and only then records its files as processed.
-    A file recorded as processed is never read again, so stopping after any
-    batch and restarting neither loses nor repeats rows.  Returns the number
-    of batches run.
+    Such a file is not ingested again, so stopping after any batch and
+    restarting neither loses nor repeats rows.  Files without a readable week
+    come first.  Returns the number of batches run.
     """
+    ensure_checkpoint_dir(spark)
     state_path = f"{out_dir}/_processed_files"
-    tweets_path = f"{out_dir}/Tweets"
-    users_path = f"{out_dir}/Users"
-    files = raw.select("source_file", delivery_week("source_file").alias("week")).distinct()
-    ran = 0
-    while max_batches is None or ran < max_batches:
-        done = _processed_files(spark, state_path)
-        pending = files if done is None else files.join(done.select("source_file"), "source_file", "left_anti")
-        first = pending.agg(F.min("week").alias("w")).first().w
-        if first is None:
-            # also covers files without a readable week folder
-            leftover = pending.limit(1).count()
-            if leftover == 0:
-                break
-            batch_files = pending.where(F.col("week").isNull()).select("source_file")
-        else:
-            batch_files = pending.where(F.col("week") == F.lit(first)).select("source_file")
-        batch_id = 0 if done is None else (done.agg(F.max("batch_id")).first()[0] + 1)
-        batch = raw.join(F.broadcast(batch_files), "source_file", "left_semi")
+    done = read_if_present(spark, state_path)
+    next_id = 0 if done is None else done.agg(F.max("batch_id")).first()[0] + 1
+    pending = pending_files(raw, done).checkpoint()
+    span = [F.min("source_file").alias("first"), F.max("source_file").alias("last")]
+    weeks = pending.groupBy("week").agg(*span).orderBy(F.col("week").asc_nulls_first()).collect()[:max_batches]
+    for batch_id, week in enumerate(weeks, next_id):
+        files = pending.where(F.col("week").eqNullSafe(F.lit(week.week))).select("source_file")
+        # a week's files have neighbouring names, so the scan can skip the others
+        batch = raw.where(F.col("source_file").between(week["first"], week["last"])).join(files, "source_file", "left_semi")
         (
             flatten_posts(batch, keep=("source_file",))
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(tweets_path)
+            .parquet(f"{out_dir}/Tweets")
         )
-        merge_users(spark, users_path, user_versions(profile_snapshots(batch), SOURCE_RAW))
+        merge_users(spark, f"{out_dir}/Users", user_versions(profile_snapshots(batch), SOURCE_RAW))
         # commit: the batch's files are processed once this append lands
-        batch_files.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
-        ran += 1
-    return ran
+        files.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(state_path)
+    return len(weeks)
 
 
 # -- jobs ---------------------------------------------------------------------
