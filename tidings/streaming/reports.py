@@ -38,19 +38,36 @@ def trending_hashtags(spark: SparkSession, table_path: str, k: int = 5) -> DataF
     return ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "hashtag", "n_posts")
 
 
-def author_sessions(spark: SparkSession, events_path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per author from the distinct events: a new session starts when
-    the gap to the previous post exceeds ``gap_seconds``."""
-    events = stored_counts(spark, events_path).select("user_id", "post_id", "post_ts")
-    w = Window.partitionBy("user_id").orderBy("post_ts", "post_id")
-    gap = F.unix_seconds("post_ts") - F.unix_seconds(F.lag("post_ts").over(w))
-    flagged = events.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = flagged.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("post_ts").alias("session_start"), F.max("post_ts").alias("session_end"), F.count(F.lit(1)).alias("n_posts")
+def join_sessions(pieces: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join pieces (``keys``, session_start, session_end, n_posts) that don't
+    overlap and are at most ``gap_seconds`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    gap = F.unix_seconds("session_start") - F.unix_seconds(F.lag("session_end").over(in_order))
+    begins = F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
+    numbered = pieces.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("n_posts").alias("n_posts")
     ).drop("_session")
 
 
+def sessions_of(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions per author of ``events`` (user_id, post_ts): a new one starts when
+    the gap to the previous post exceeds ``gap_seconds``.
+
+    Sessions are made per day first and joined across midnight, so a very
+    active account is spread over its days."""
+    posts = events.select(
+        "user_id", utc_day("post_ts").alias("_day"), F.col("post_ts").alias("session_start"), F.col("post_ts").alias("session_end"), F.lit(1).cast("long").alias("n_posts")
+    )
+    per_day = join_sessions(posts, ["user_id", "_day"], gap_seconds)
+    return join_sessions(per_day.drop("_day"), ["user_id"], gap_seconds)
+
+
+def author_sessions(spark: SparkSession, events_path: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """:func:`sessions_of` the distinct events stored so far."""
+    return sessions_of(stored_counts(spark, events_path), gap_seconds)
+
+
 def line_intake_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = spark.read.parquet(f"{out_dir}/file_counts")
     return counts.groupBy("file_name").agg(
