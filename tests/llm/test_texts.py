@@ -210,6 +210,20 @@ def test_near_duplicates_equal_plain_version(documents):
     assert {i: r.class_id for i, r in got.items()} == want
 
 
+@pytest.mark.parametrize("block", [500, 10])
+def test_near_duplicates_find_the_one_similar_text(documents, monkeypatch, block):
+    """Every text is 0.82 like the first one and less than 0.8 like most others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    words = prose(11, 400).split()
+    rows = []
+    for i in range(41):
+        places = random.Random(i).sample(range(10, 390, 10), 5 if i else 3)
+        edited = {p + i % 5 if i else p: f"edit{i}" for p in places}
+        rows.append((i, " ".join(edited.get(j, w) for j, w in enumerate(words))))
+    got = as_dict(near_duplicates.near_duplicates(documents(rows)))
+    assert {r.class_id for r in got.values()} == {0}
+
+
 def test_signature_agreement_is_weighted_jaccard():
     import pyarrow as pa
 

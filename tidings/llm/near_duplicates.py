@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir
@@ -29,6 +29,8 @@ REGISTERS = BANDS * BAND_ROWS
 MARGIN = 0.12
 # Documents compared with each other at once within a bucket.
 BLOCK = 500
+# Pairs with as few documents as this are sent to every task, which then sorts only their texts.
+FEW_IDS = 1 << 20
 SIGNATURES = "doc_id bigint, a bigint, b bigint, bands array<bigint>, registers binary"
 
 
@@ -117,14 +119,15 @@ def likely_links(registers: np.ndarray, least: float) -> list[tuple[int, int]]:
 
 def candidate_links(bags: DataFrame, similarity: float) -> DataFrame:
     """Pairs (one, other) of ``bags`` (doc_id, bands, registers) that share a band
-    and look similar enough, as few as hold each bucket's groups together.
+    and look similar enough, as few as hold each bucket's groups together.  Those
+    that turn out less similar leave gaps, which ``links_between_classes`` closes.
 
     A bucket with more than ``BLOCK`` documents is cut into blocks; about a
     hundred of its documents are in every block and join them."""
     keyed = bags.select("doc_id", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    own = F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int")
     in_all = (blocks > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < 100)
     placed = keyed.join(shared, "band").select(
         "doc_id", "band", F.explode(F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block")
@@ -153,6 +156,58 @@ def candidate_links(bags: DataFrame, similarity: float) -> DataFrame:
     return placed.groupBy(shard).applyInPandas(link, "one bigint, other bigint").distinct()
 
 
+def links_between_classes(keyed: DataFrame, bags: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Pairs (one, other, more) of ``keyed`` (doc_id, band, class_id) that share a
+    band and look similar enough by their registers in ``bags``, but are in
+    different classes.
+
+    Every document outside a bucket's largest class is compared with the whole
+    bucket, a block of each at a time.  It gets its ``most`` likeliest pairs per
+    block; ``more`` tells that there are others."""
+    sizes = keyed.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    split = (
+        sizes.groupBy("band")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("_largest"))
+        .where(F.col("n") > F.col("_largest.n"))
+    )
+    rows = F.ceil((F.col("n") - F.col("_largest.n")) / BLOCK).cast("int")
+    columns = F.ceil(F.col("n") / BLOCK).cast("int")
+    place = F.xxhash64("doc_id", "band")
+    own_row, own_column = F.pmod(place, rows).cast("int"), F.pmod(place, columns).cast("int")
+
+    def cell(row: Column, column: Column, asks: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+
+    asked = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: cell(row, own_column, False))
+    asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: cell(own_row, column, True))
+    cells = F.when(F.col("class_id") == F.col("_largest.class_id"), asked).otherwise(F.concat(asked, asking))
+    placed = keyed.join(split, "band").select("doc_id", "class_id", "band", F.explode(cells).alias("_cell"))
+    placed = placed.select("doc_id", "class_id", "band", "_cell.*").join(
+        bags.select(F.col("doc_id").alias("_id"), "registers"), F.col("doc_id") == F.col("_id")
+    )
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        one, other, more = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for _, cell in rows.groupby(["band", "row", "column"], sort=False):
+            ids, classes, asks = cell["doc_id"].to_numpy(), cell["class_id"].to_numpy(), cell["asks"].to_numpy()
+            registers = np.frombuffer(b"".join(cell["registers"]), np.uint8).reshape(-1, REGISTERS)
+            asked_ids, asked_classes, asked_registers = ids[~asks], classes[~asks], registers[~asks]
+            for i in np.flatnonzero(asks):
+                close = (asked_registers == registers[i]).mean(1)
+                found = np.flatnonzero((close >= similarity - MARGIN) & (asked_classes != classes[i]))
+                likeliest = found[np.argsort(-close[found], kind="stable")[:most]]
+                one.append(np.full(len(likeliest), ids[i]))
+                other.append(asked_ids[likeliest])
+                more.append(np.full(len(likeliest), len(found) > most))
+        one, other = np.concatenate(one), np.concatenate(other)
+        return pd.DataFrame({"one": np.minimum(one, other), "other": np.maximum(one, other), "more": np.concatenate(more)})
+
+    shards = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    shard = F.pmod(F.xxhash64("band", "row", "column"), F.lit(shards)).alias("shard")
+    found = placed.drop("_id").groupBy(shard).applyInPandas(link, "one bigint, other bigint, more boolean")
+    return found.groupBy("one", "other").agg(F.max("more").alias("more"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose shingle bags really are that similar."""
 
@@ -161,12 +216,45 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataF
             close = bag_similarity(shingle_bags(part.column(2)), shingle_bags(part.column(3))) >= similarity
             yield part.select([0, 1]).filter(pa.array(close))
 
+    ids = pairs.select(F.explode(F.array("one", "other")).alias("_id")).distinct()
+    if ids.count() <= FEW_IDS:
+        docs = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left_semi")
     # both joins match doc_id, so they read the texts from one exchange
     with_one = pairs.join(docs, F.col("one") == F.col("doc_id")).select("one", "other", F.col("text").alias("_text"))
     both = with_one.join(docs, F.col("other") == F.col("doc_id")).select("one", "other", F.col("_text"), "text")
     return both.mapInArrow(compare, "one bigint, other bigint")
 
 
+def linked_classes(bags: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of all ``bags`` (doc_id, bands, registers) that a chain of
+    similar pairs joins to others.
+
+    Few pairs join most documents.  Then those still apart are compared, with
+    more pairs each time, until none that looks similar enough is untested."""
+    tested = candidate_links(bags, similarity).checkpoint()
+    links = similar_pairs(tested, docs, similarity).checkpoint()
+    keyed = bags.select("doc_id", F.explode("bands").alias("band"))
+    # the only pair of a bucket of two has been looked at
+    crowded = keyed.groupBy(F.col("band").alias("_band")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2)
+    keyed = keyed.join(crowded, F.col("band") == F.col("_band"), "left_semi").checkpoint()
+    most, changed, more = 4, True, True
+    while True:
+        if changed:
+            ends = links.select(F.explode(F.array("one", "other")).alias("node"))
+            classes = connected_components(ends, links.select(F.col("one").alias("src"), F.col("other").alias("dst"))).checkpoint()
+        if not more:
+            return classes
+        grouped = keyed.join(classes, F.col("doc_id") == F.col("node"), "left")
+        grouped = grouped.select("doc_id", "band", F.coalesce("component", "doc_id").alias("class_id"))
+        found = links_between_classes(grouped, bags, similarity, most).checkpoint()
+        more = not found.where("more").isEmpty()
+        new = found.select("one", "other").join(tested, ["one", "other"], "left_anti").checkpoint()
+        confirmed = similar_pairs(new, docs, similarity).checkpoint()
+        changed = not confirmed.isEmpty()
+        tested, links = tested.unionByName(new), links.unionByName(confirmed)
+        most *= 8
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Class of each document of ``docs`` (doc_id, text): (doc_id, class_id).
 
@@ -183,10 +271,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         .select("a", "b", "_first.*")
         .checkpoint()
     )
-    pairs = candidate_links(bags.select("doc_id", "bands", "registers"), similarity).checkpoint()
-    links = similar_pairs(pairs, docs.select("doc_id", "text"), similarity).checkpoint()
-    linked = links.select(F.explode(F.array("one", "other")).alias("node"))
-    classes = connected_components(linked, links.select(F.col("one").alias("src"), F.col("other").alias("dst")))
+    classes = linked_classes(bags.select("doc_id", "bands", "registers"), docs.select("doc_id", "text"), similarity)
     named = bags.select("a", "b", F.col("doc_id").alias("_first")).join(
         classes.select(F.col("node").alias("_first"), "component"), "_first", "left"
     )
