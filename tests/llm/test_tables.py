@@ -97,6 +97,16 @@ def test_urls(spark):
     assert {got[200 + i].verdict for i in range(60)} == {"allow"}
 
 
+@pytest.mark.parametrize("link, rest", [("/", "/*"), ("?", "")])
+def test_urls_of_a_host_with_steps_of_purity(spark, link, rest):
+    """Each template is a little better than the one before; the worst stay blocked."""
+    rows = [(1000 * k + i, f"http://host.org/part{k}{link}{i}", i < 10 * k) for k in range(2, 20) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, good boolean")
+    got = {r.template: r.verdict for r in urls.filter_urls(pages, ()).collect()}
+    assert {got[f"host.org/part{k}{rest}"] for k in range(2, 9)} == {"block"}
+    assert {got[f"host.org/part{k}{rest}"] for k in range(12, 20)} == {"allow"}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))

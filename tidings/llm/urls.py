@@ -1,9 +1,9 @@
 """URL filters: curated rules first, then a tree of path templates per host.
 
 The tree describes a host's paths level by level.  Segments that many URLs
-share stay as they are, all others become a wildcard.  Branches whose labelled
-pages are bad about equally often are merged, and a template is rejected if
-too few of its labelled pages are good, smoothed towards the overall share.
+share stay as they are, all others become a wildcard.  Sibling branches whose
+labelled pages are bad about equally often are merged, and a template is rejected
+if too few of its labelled pages are good, smoothed towards the overall share.
 """
 
 from __future__ import annotations
@@ -83,8 +83,8 @@ def judge_templates(labelled: DataFrame, least_purity: float, weight: float, ali
     """Verdict of each (host, template) from the labels of its pages.
 
     ``weight`` pages with the overall share of good ones are added to each
-    count.  Within a host, templates in order of purity are merged as long as
-    neighbours differ by less than ``alike`` standard errors."""
+    count.  Templates below the same node are merged if they differ from all of
+    these together by at most ``alike`` standard errors; others stand alone."""
     counts = labelled.groupBy("host", "template").agg(F.count("good").alias("_n"), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0)).alias("_good"))
     overall = F.coalesce(F.sum("_good").over(Window.partitionBy()) / F.nullif(F.sum("_n").over(Window.partitionBy()), F.lit(0)), F.lit(1.0))
     counts = counts.withColumn("_prior", overall)
@@ -92,15 +92,14 @@ def judge_templates(labelled: DataFrame, least_purity: float, weight: float, ali
     def purity(good: Column, n: Column) -> Column:
         return (good + weight * F.col("_prior")) / (n + weight)
 
-    order = Window.partitionBy("host").orderBy("_purity", "template")
-    pooled = (F.col("_purity") + F.lag("_purity").over(order)) / 2
-    error = F.sqrt(pooled * (1 - pooled) * (1 / (F.col("_n") + weight) + 1 / (F.lag("_n").over(order) + weight)))
-    apart = F.coalesce(F.col("_purity") - F.lag("_purity").over(order) > alike * error, F.lit(False))
-    branch = Window.partitionBy("host", "_branch")
+    siblings = Window.partitionBy("host", "_parent")
+    all_n, all_purity = F.sum("_n").over(siblings), purity(F.sum("_good").over(siblings), F.sum("_n").over(siblings))
+    error = F.sqrt(all_purity * (1 - all_purity) * (1 / (F.col("_n") + weight) + 1 / (all_n + weight)))
+    alone = F.abs(purity(F.col("_good"), F.col("_n")) - all_purity) > alike * error
+    branch = Window.partitionBy("host", "_parent", "_alone")
     return (
-        counts.withColumn("_purity", purity(F.col("_good"), F.col("_n")))
-        .withColumn("_apart", apart.cast("int"))
-        .withColumn("_branch", F.sum("_apart").over(order))
+        counts.withColumn("_parent", F.regexp_replace("template", "/[^/]*$", ""))
+        .withColumn("_alone", F.when(alone, F.col("template")))
         .withColumn("purity", purity(F.sum("_good").over(branch), F.sum("_n").over(branch)))
         .select("host", "template", "purity", F.when(F.col("purity") >= least_purity, "allow").otherwise("block").alias("verdict"))
     )
