@@ -39,9 +39,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id."""
-    chosen = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Of near duplicates, keep the row with the smallest id.  Ids may be missing or
+    shared by different texts, so rows are told apart by a number of their own."""
+    folder = f"{ensure_checkpoint_dir(spark)}/numbered-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_member"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("_first")
+    chosen = rows.select("doc_id", "_row").join(classes, F.col("_row") == F.col("_member")).groupBy("class_id").agg(first)
+    return rows.join(chosen.select(F.col("_first._row").alias("_kept")), F.col("_row") == F.col("_kept"), "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -131,6 +131,15 @@ def test_nearest_vectors(spark):
     assert not any(i >= 2000 for i in got)
 
 
+def test_pipeline_keeps_different_texts_with_missing_or_shared_ids(spark):
+    # texts made up for the test
+    rows = [(None, "one text"), (None, "another text"), (7, "a third text"), (7, "a fourth text"), (9, "one text"), (8, "one text"), (7, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    want = [(None, "another text"), (7, "a third text"), (7, "a fourth text"), (8, "one text"), (7, None), (None, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
 def test_pipeline_keeps_columns(spark):
     source = data_dir("sf0.001")
     docs = spark.read.parquet(source + "/documents.parquet")
