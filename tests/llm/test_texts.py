@@ -224,6 +224,12 @@ def test_near_duplicates_find_the_one_similar_text(documents, monkeypatch, block
     assert {r.class_id for r in got.values()} == {0}
 
 
+def test_near_duplicates_of_a_text_without_id(documents):
+    rows = [(None, LONG), (1, LONG), (2, LONG), (3, LONG + " end")]
+    got = as_dict(near_duplicates.near_duplicates(documents(rows)))
+    assert {i: r.class_id for i, r in got.items()} == {None: 1, 1: 1, 2: 1, 3: 1}
+
+
 def test_signature_agreement_is_weighted_jaccard():
     import pyarrow as pa
 

@@ -261,11 +261,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Documents are in one class if a chain of pairs of at least ``similarity``
     (weighted Jaccard of five-word shingles) joins them; the smallest id names
     it.  Equal bags are always together.  A null text, or one without words, is
-    alone.  Rows that share an id share a class."""
+    alone.  Rows that share an id share a class.  A row without an id belongs to
+    the class of its copies with one, and joins no others."""
     ensure_checkpoint_dir(docs.sparkSession)
     signed = signatures(docs).checkpoint()
     bags = (
-        signed.where(F.col("a").isNotNull())
+        signed.where(F.col("a").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("a", "b")
         .agg(F.min(F.struct("doc_id", "bands", "registers")).alias("_first"))
         .select("a", "b", "_first.*")
