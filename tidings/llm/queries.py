@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.filter_audit import audit_filters
 from tidings.llm.fingerprints import edited_fingerprints
 from tidings.llm.language import fit_languages, identify_languages
 from tidings.llm.lines import dedup_lines
@@ -19,6 +20,8 @@ from tidings.llm.mixing import mix_sources
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.neighbours import nearest_vectors
 from tidings.llm.packing import pack_documents
+from tidings.llm.page_text import extract_articles
+from tidings.llm.ranked_search import rank_documents
 from tidings.llm.sharding import shard_documents
 from tidings.llm.substrings import remove_repeated_passages
 from tidings.llm.urls import Rule, filter_urls
@@ -105,3 +108,18 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """What is left of every document without the passages of 50 bytes or more that an earlier one has."""
     kept = remove_repeated_passages(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, in each order in which they can run."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(read_table(spark, root, "pages"))
