@@ -8,10 +8,11 @@ stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir
+from tidings.operators.common import saved
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -145,3 +146,32 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, most_rounds: int = 100
         if not state.where("_open").limit(1).count():
             return labels
     raise RuntimeError(f"labels still change after {most_rounds} rounds")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(node, n_neighbours, core_number)`` of an undirected graph ``(src, dst)``:
+    the greatest k for which the node is in a group whose members each have k
+    neighbours within it.
+
+    Every node starts with its number of neighbours and repeatedly takes the greatest
+    h for which h neighbours have at least h, until nothing changes.  A neighbour's
+    value counts up to the node's own, so a hub's neighbours are reduced to a short
+    table of values before they meet.  Only nodes next to a change are computed anew."""
+    links = saved(undirected(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())))
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n_neighbours"))
+    state = saved(degrees.withColumn("core", F.col("n_neighbours")).withColumn("_changed", F.lit(True)))
+    from_top = Window.partitionBy("node").orderBy(F.desc("_value"))
+    while True:
+        touched = links.join(state.where("_changed").select(F.col("node").alias("b")), "b", "left_semi").select("a").distinct()
+        values = (
+            links.join(touched, "a", "left_semi")
+            .join(state.select(F.col("node").alias("b"), F.col("core").alias("_theirs")), "b")
+            .join(state.select(F.col("node").alias("a"), F.col("core").alias("_own")), "a")
+            .groupBy(F.col("a").alias("node"), F.least("_theirs", "_own").alias("_value"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        reached = values.withColumn("_upto", F.sum("_n").over(from_top)).groupBy("node").agg(F.max(F.least("_value", "_upto")).alias("_new"))
+        lower = (F.col("_new") < F.col("core")).alias("_changed")
+        state = saved(state.join(reached, "node", "left").select("node", "n_neighbours", F.coalesce("_new", "core").alias("core"), lower))
+        if not state.where("_changed").limit(1).count():
+            return state.select("node", "n_neighbours", F.col("core").cast("int").alias("core_number"))

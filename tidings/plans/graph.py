@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators.common import global_rank
-from tidings.operators.graph import connected_components, label_propagation, pagerank
+from tidings.operators.graph import connected_components, core_numbers, label_propagation, pagerank
 from tidings.operators.posts import distinct_posts
 from tidings.operators.profiles import profile_snapshots
 from tidings.sources.tables import read_raw_posts
@@ -75,6 +75,14 @@ def community_label_propagation(raw: DataFrame) -> DataFrame:
     )
 
 
+def user_core_numbers(raw: DataFrame) -> DataFrame:
+    """``(user_id, n_neighbours, core_number)`` of users joined by a retweet or quote
+    in either direction; every copy of a post counts."""
+    others = F.explode(F.array("retweeted_status.user.id", "quoted_status.user.id"))
+    pairs = raw.where(F.col("id").isNotNull()).select(F.col("user.id").alias("src"), others.alias("dst"))
+    return core_numbers(pairs).withColumnRenamed("node", "user_id")
+
+
 def retweet_edges_job(spark: SparkSession, root: str) -> DataFrame:
     return retweet_edges(read_raw_posts(spark, root))
 
@@ -89,3 +97,8 @@ def retweet_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 def community_label_propagation_job(spark: SparkSession, root: str) -> DataFrame:
     return community_label_propagation(read_raw_posts(spark, root))
+
+
+def user_core_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cores over the main collection and the posts about consultation themes."""
+    return user_core_numbers(read_raw_posts(spark, root).unionByName(read_raw_posts(spark, root, "theme_tweets")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidings.functions.text import full_text, hashtags
@@ -53,12 +53,17 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def run_writer(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a query, and wait for its end if it only takes what has arrived."""
+    return _finish(_trigger(writer, available_now).start(), available_now)
+
+
 def run_ingest_posts(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append flat ``Tweets`` rows plus ``source_file`` to a Parquet file sink.
     The sink's commit log makes the output exactly-once across restarts."""
     rows = flatten_posts(stream, keep=("source_file",))
     writer = rows.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 def run_dedup_posts(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -67,7 +72,7 @@ def run_dedup_posts(stream: DataFrame, out_path: str, checkpoint: str, available
     for large id sets)."""
     rows = flatten_posts(stream.where(F.col("id").isNotNull()), keep=("source_file",)).dropDuplicates(["tweet_id"])
     writer = rows.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 def run_users_upsert(stream: DataFrame, users_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -80,7 +85,7 @@ def run_users_upsert(stream: DataFrame, users_path: str, checkpoint: str, availa
         merge_users(batch.sparkSession, users_path, user_versions(profile_snapshots(batch), SOURCE_RAW))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 def _upsert_counts(table_path: str, keys: list[str]):
@@ -106,7 +111,7 @@ def run_daily_english_counts(stream: DataFrame, table_path: str, checkpoint: str
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(table_path, ["window_start"]))
     writer = writer.option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 def _tag_rows(stream: DataFrame) -> DataFrame:
@@ -131,7 +136,7 @@ def run_hashtag_windows(
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(table_path, ["window_start", "hashtag"]))
     writer = writer.option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 def run_author_events(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -146,7 +151,7 @@ def run_author_events(stream: DataFrame, table_path: str, checkpoint: str, avail
         upsert(batch.sparkSession, table_path, versioned, key=["user_id", "post_id", "post_ts"], order_col="_order", n_buckets=16)
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 def read_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -188,7 +193,7 @@ def run_line_intake(stream: DataFrame, out_dir: str, checkpoint: str, available_
         del spark
 
     writer = stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return run_writer(writer, available_now)
 
 
 # -- reading results -----------------------------------------------------------
