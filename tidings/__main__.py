@@ -11,24 +11,33 @@ from tidings.config import build_session
 from tidings.operators.quality import QualityGateError
 from tidings.plans import (
     activity,
+    bursts,
     calendar,
     etl,
+    event_context,
     graph,
     labels,
+    layout,
     lines,
     merges,
     models,
     publish,
     quality,
+    restore,
+    search,
     similarity,
     sketches,
     social,
+    summaries,
     timeline,
     users,
     words,
 )
 
-_MODULES = [activity, calendar, etl, graph, labels, lines, merges, models, publish, quality, similarity, sketches, social, timeline, users, words]
+_MODULES = [
+    activity, bursts, calendar, etl, event_context, graph, labels, layout, lines, merges, models, publish, quality, restore,
+    search, similarity, sketches, social, summaries, timeline, users, words,
+]
 
 
 def _find(name: str):

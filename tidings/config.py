@@ -49,7 +49,12 @@ def output_root(spark: SparkSession) -> str:
 
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under :func:`output_root`."""
-    return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    return fresh_folder(output_root(spark), job)
+
+
+def fresh_folder(parent: str, name: str) -> str:
+    """Path of a new folder in ``parent``."""
+    return f"{_strip_scheme_slash(parent)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -21,10 +21,10 @@ _SPACES = r"[\s\x{a0}]+"
 def _element_pattern(tag: str, css_class: str) -> str:
     t = re.escape(tag)
     c = re.escape(css_class)
-    # class attribute (single or double quotes) holding the token as a whole word
+    # tag and attribute names in any case; the class (in single or double quotes) holds the exact token
     return (
-        rf"(?is)<{t}\b[^>]*?\sclass\s*=\s*(?:\"(?:[^\"]*\s)?{c}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{c}(?:\s[^']*)?')"
-        rf"[^>]*>(.*?)</{t}\s*>"
+        rf"(?s)<(?i:{t})\b[^>]*?\s(?i:class)\s*=\s*(?:\"(?:[^\"]*\s)?{c}(?:\s[^\"]*)?\"|'(?:[^']*\s)?{c}(?:\s[^']*)?')"
+        rf"[^>]*>(.*?)</(?i:{t})\s*>"
     )
 
 
@@ -37,7 +37,7 @@ def element_texts(html: Column | str, tag: str = "div", css_class: str = "date")
     inner = F.regexp_extract_all(visible, F.lit(_element_pattern(tag, css_class)), 1)
 
     def clean(x: Column) -> Column:
-        no_tags = F.regexp_replace(x, _TAG, " ")
+        no_tags = F.regexp_replace(x, _TAG, "")
         spaced = F.regexp_replace(no_tags, r"(?i)&nbsp;", " ")
         return F.trim(F.regexp_replace(spaced, _SPACES, " "))
 

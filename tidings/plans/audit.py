@@ -41,7 +41,7 @@ def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
     for every id in ``Tweets``, and unique ids in ``Users``.
 
     A missing table lacks all its columns and has no rows to find fault with."""
-    found = {name: read_if_present(spark, f"{folder}/{name}") for name in REQUIRED_COLUMNS}
+    found = {name: read_if_present(spark, f"{folder}/{name}", merge_columns=True) for name in REQUIRED_COLUMNS}
     tables = {name: spark.range(0).drop("id") if table is None else table for name, table in found.items()}
     tweets, users = tables["Tweets"], tables["Users"]
 

@@ -48,12 +48,12 @@ def speaker_names(speakers: Column | str) -> Column:
 
 def speaker_credits(speeches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (speeches row, distinct speaker): ``speaker_key`` (lower
-    case), ``spelling`` (as written), ``n_named`` (speakers on that row) and
+    case), ``spelling`` (as written), ``n_named`` (different speakers on that row) and
     ``keep``.  A row id tells repeated rows apart."""
     rows = speeches.select(*keep, speaker_names("speakers").alias("names")).withColumn(
         "_row", F.monotonically_increasing_id()
     )
-    exploded = rows.select("_row", *keep, F.size("names").alias("n_named"), F.explode("names").alias("spelling"))
+    exploded = rows.select("_row", *keep, F.size(F.array_distinct(F.transform("names", lambda n: F.lower(n)))).alias("n_named"), F.explode("names").alias("spelling"))
     return exploded.withColumn("speaker_key", F.lower("spelling"))
 
 

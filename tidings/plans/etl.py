@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.config import fresh_output_dir
+from tidings.config import fresh_folder, fresh_output_dir
 from tidings.operators.posts import flatten_posts
 from tidings.operators.profiles import latest_profiles, profile_snapshots
 from tidings.plans.calendar import event_calendar
@@ -14,6 +14,9 @@ from tidings.sources.files import sink_csv, sink_parquet
 from tidings.sources.tables import read_raw_posts, read_table
 
 
+RUNS = "_finished_runs"
+
+
 def build_users(raw: DataFrame) -> DataFrame:
     """One current profile per user seen as author, retweeted or quoted user.
 
@@ -46,12 +49,24 @@ def ingest_events(spark: SparkSession, pages: DataFrame, speeches: DataFrame, ou
 
 
 def run_etl(spark: SparkSession, raw: DataFrame, pages: DataFrame, speeches: DataFrame, out_dir: str) -> dict[str, str]:
-    """Rebuild all three tables under ``out_dir``; each is replaced as a whole."""
-    paths = ingest_posts(spark, raw, out_dir)
-    paths.update(ingest_events(spark, pages, speeches, out_dir))
+    """Rebuild all three tables under ``out_dir`` and return their paths.
+
+    A run writes into a folder of its own and is recorded when all of it is there,
+    so :func:`current_tables` changes from the old three tables to the new ones at
+    once, and a stopped run leaves the old ones in place."""
+    folder = fresh_folder(out_dir, "run")
+    paths = ingest_posts(spark, raw, folder)
+    paths.update(ingest_events(spark, pages, speeches, folder))
+    finished = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("finished_at"))
+    finished.coalesce(1).write.mode("append").parquet(f"{out_dir}/{RUNS}")
     return paths
 
 
+def current_tables(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the tables that the last finished run of :func:`run_etl` left in ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/{RUNS}").agg(F.max_by("folder", "finished_at")).first()[0]
+
+
 # -- jobs ---------------------------------------------------------------------
 
 

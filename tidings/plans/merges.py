@@ -11,6 +11,7 @@ from tidings.functions.time import delivery_week
 from tidings.operators.posts import flatten_posts
 from tidings.operators.profiles import latest_profiles, profile_snapshots
 from tidings.operators.upsert import live_rows, upsert
+from tidings.plans.etl import build_users
 from tidings.schemas import TWEETS_COLUMNS, USERS_COLUMNS
 from tidings.sources.lines import classify_lines, delete_notices, parse_post_lines
 from tidings.sources.tables import read_if_present, read_raw_posts, read_table
@@ -140,5 +141,7 @@ def merge_users_upsert_job(spark: SparkSession, root: str, out_dir: str | None =
 def incremental_ingest_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the incremental ingest to the end and return the final ``Users``."""
     out_dir = out_dir or fresh_output_dir(spark, "incremental_ingest")
-    incremental_ingest(spark, read_raw_posts(spark, root), out_dir)
+    raw = read_raw_posts(spark, root)
+    if not incremental_ingest(spark, raw, out_dir) and read_if_present(spark, f"{out_dir}/Users") is None:
+        return build_users(raw)  # nothing has been delivered yet
     return current_users(spark, f"{out_dir}/Users")

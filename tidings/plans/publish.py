@@ -126,7 +126,7 @@ def clean_posts_job(spark: SparkSession, root: str, out_dir: str | None = None)
     """Write the clean posts, one folder per day, and return them as written."""
     rows = clean_posts(read_raw_posts(spark, root))
     path = sink_parquet(rows, out_dir or fresh_output_dir(spark, "clean_posts"), "clean_posts", partition_by="day")
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def message_spread_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Quality checks on the tables written by the ETL."""
+"""Quality checks on the stored tables ``Tweets``, ``Users`` and ``Events`` of a folder.
+
+Nothing is rebuilt: the checks see the tables as they stand."""
 
 from __future__ import annotations
 
@@ -6,52 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.config import fresh_output_dir
 from tidings.operators.quality import check_id_columns, check_required_columns, enforce, gate_report
-from tidings.plans.etl import run_etl
 from tidings.schemas import REQUIRED_COLUMNS
 from tidings.sources.files import sink_parquet
-from tidings.sources.tables import read_raw_posts, read_table
-
-
-def _written_tables(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
-    paths = run_etl(
-        spark,
-        read_raw_posts(spark, root),
-        read_table(spark, root, "decision_pages"),
-        read_table(spark, root, "speeches"),
-        out_dir,
-    )
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+from tidings.sources.tables import read_if_present
 
 
-def check_required_columns_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the tables, then report required-column presence from their schemas."""
-    tables = _written_tables(spark, root, out_dir or fresh_output_dir(spark, "check_required_columns"))
-    return check_required_columns(spark, tables, REQUIRED_COLUMNS)
+def stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables present in ``folder``, each with the columns of all its files."""
+    found = {name: read_if_present(spark, f"{folder}/{name}", merge_columns=True) for name in REQUIRED_COLUMNS}
+    return {name: table for name, table in found.items() if table is not None}
 
 
-def check_id_columns_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the tables, then check ``tweet_id`` and ``user_id`` of ``Tweets``."""
-    tables = _written_tables(spark, root, out_dir or fresh_output_dir(spark, "check_id_columns"))
-    return check_id_columns(tables["Tweets"])
+def check_required_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which required columns the stored tables have.  Only file schemas are read."""
+    return check_required_columns(spark, stored_tables(spark, folder), REQUIRED_COLUMNS)
 
 
-def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """The report of :func:`quality_gate_job`, also if checks failed."""
-    return quality_gate_job(spark, root, raise_on_failure=False)
+def check_id_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and invalid values of ``tweet_id`` and ``user_id`` in the stored ``Tweets``."""
+    return check_id_columns(stored_tables(spark, folder)["Tweets"])
 
 
-def quality_gate_job(
-    spark: SparkSession, root: str, out_dir: str | None = None, raise_on_failure: bool = True
-) -> DataFrame:
+def quality_gate_job(spark: SparkSession, folder: str, out_dir: str | None = None, raise_on_failure: bool = True) -> DataFrame:
     """Run every check, write the report, and return it as written.
 
     The job then fails (:class:`QualityGateError`) when any check failed, unless
-    only the report is asked for; the report is always written first.
-    """
-    out_dir = out_dir or fresh_output_dir(spark, "quality_gate")
-    tables = _written_tables(spark, root, out_dir)
-    report = gate_report(check_required_columns(spark, tables, REQUIRED_COLUMNS), check_id_columns(tables["Tweets"]))
-    written = spark.read.parquet(sink_parquet(report, out_dir, "quality_report"))
+    only the report is asked for; the report is always written first."""
+    tables = stored_tables(spark, folder)
+    report = gate_report(check_required_columns(spark, tables, REQUIRED_COLUMNS), check_id_columns(tables.get("Tweets", spark.range(0))))
+    written = spark.read.parquet(sink_parquet(report, out_dir or fresh_output_dir(spark, "quality_gate"), "quality_report"))
     if raise_on_failure:
         enforce(written)
     return written

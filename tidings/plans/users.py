@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions.time import week_start
 from tidings.operators.common import top_k
 from tidings.operators.posts import distinct_posts, with_post_time
-from tidings.operators.profiles import profile_snapshots
+from tidings.operators.profiles import dedup_by_key, profile_snapshots
 from tidings.plans.etl import build_users
 from tidings.sources.tables import read_raw_posts
 
@@ -159,17 +159,19 @@ def user_history_scd2(raw: DataFrame) -> DataFrame:
     valid_from, valid_to, is_current)``.
 
     A version starts at each snapshot whose tracked fields differ from the
-    previous snapshot's (nulls equal).  To keep a very active account from
+    previous snapshot's (nulls equal).  Of several snapshots of one time the one
+    with the greatest post id counts, then the one delivered last.  To keep a very active account from
     landing in one task, snapshots are compared within (user, day) first;
     only one summary row per user and day crosses days.
     """
-    snaps = profile_snapshots(raw).where(F.col("post_ts").isNotNull())
-    snaps = snaps.select(
+    snaps = profile_snapshots(raw, keep=("source_file",)).where(F.col("post_ts").isNotNull())
+    latest = [F.desc_nulls_last(c) for c in ("post_id", "source_file")] + [F.asc("role")] + [F.desc_nulls_last(c) for c in _TRACKED]
+    snaps = dedup_by_key(snaps, ["user_id", "post_ts"], latest).select(
         "user_id",
         F.to_date(F.col("post_ts")).alias("_d"),
-        F.struct("post_ts", "post_id", *_TRACKED).alias("s"),
+        F.struct("post_ts", *_TRACKED).alias("s"),
     )
-    in_day = Window.partitionBy("user_id", "_d").orderBy(F.col("s.post_ts"), F.col("s.post_id"))
+    in_day = Window.partitionBy("user_id", "_d").orderBy("s.post_ts")
     snaps = snaps.withColumn("_prev", F.lag("s").over(in_day))
     summary = snaps.groupBy("user_id", "_d").agg(F.max("s").alias("_last"))
     across = Window.partitionBy("user_id").orderBy("_d")
@@ -177,7 +179,7 @@ def user_history_scd2(raw: DataFrame) -> DataFrame:
     joined = snaps.join(summary, ["user_id", "_d"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
     starts = joined.withColumn("_p", prev).where(F.col("_p").isNull() | ~_same("s", "_p"))
-    versions = starts.select("user_id", "s.*").drop("post_id")
+    versions = starts.select("user_id", "s.*")
     nxt = Window.partitionBy("user_id").orderBy("post_ts")
     out = versions.withColumn("valid_to", F.lead("post_ts").over(nxt))
     return out.select(

@@ -68,16 +68,16 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     body = F.regexp_replace(
         F.regexp_replace(raw, f"^{_BOM}", ""), f"^[{_WS_CLASS}]+|[{_WS_CLASS}]+$", ""
     )
-    df = lines.withColumn("body", body).withColumn("v", F.try_parse_json(F.col("body")))
+    # an object with a repeated key is valid JSON; its last value counts
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  Inside a list and inside an object
+    # anything after it is an error in at least one of the two.
+    listed, named = (F.try_parse_json(F.concat(F.lit(a), "body", F.lit(b))) for a, b in (("[", "]"), ('{"a":', "}")))
+    single = F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
+    df = lines.withColumn("body", body).withColumn("v", single)
     v = F.col("v")
     shape = F.schema_of_variant(v)
     is_object = shape.startswith("OBJECT")
-    # The parser stops after the first value; a line must hold exactly one.
-    trailing_ok = (
-        F.when(is_object, F.col("body").endswith("}"))
-        .when(shape.startswith("ARRAY"), F.col("body").endswith("]"))
-        .otherwise(F.lit(True))
-    )
     id_shape = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     id_text = F.try_variant_get(v, "$.id", "string")
     id_ok = (id_shape == "BIGINT") | (
@@ -89,7 +89,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     blank = F.regexp_replace(raw, f"[{_WS_CLASS}{_BOM}]+", "") == ""
     kind = (
         F.when(blank, F.lit(BLANK))
-        .when(v.isNull() | ~trailing_ok, F.lit(MALFORMED))
+        .when(v.isNull(), F.lit(MALFORMED))
         .when(is_object & has_notice_key, F.lit(NOTICE))
         .when(is_object & id_ok, F.lit(POST))
         .otherwise(F.lit(NOT_A_POST))

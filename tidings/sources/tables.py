@@ -19,11 +19,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, merge_columns: bool = False) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none yet.  Any other
-    trouble with it is an error."""
+    trouble with it is an error.  ``merge_columns`` looks into all files, which may
+    differ in columns, instead of one."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", merge_columns).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
