@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidings.llm import cuckoo, fingerprints, lines, near_duplicates, packing, queries, sharding, substrings, suffixes
 
@@ -45,11 +46,10 @@ def test_packing_round_trip(spark, documents):
     docs = documents(ODD + [(4, "ok")])
     path = queries.default_tokenizer()
     pieces = packing.pack_documents(docs, path, capacity=64).collect()
-    encode = packing.load_encoding(path).encode_ordinary
     texts = dict(ODD)
     by_doc = collections.defaultdict(list)
     for p in pieces:
-        ids = np.array([*encode(texts[p.doc_id] or ""), 0], "<u4")
+        ids = np.array([*packing.token_ids(path, texts[p.doc_id] or ""), 0], "<u4")
         assert p.doc_tokens == len(ids)
         assert p.ids_crc32 == zlib.crc32(ids[p.start : p.start + p.length].tobytes())
         by_doc[p.doc_id].append(p)
@@ -72,9 +72,10 @@ def test_encoder_equals_tokenizers_library(monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     monkeypatch.setenv("TOKENIZERS_PARALLELISM", "false")
     path = queries.default_tokenizer()
-    whole, fast = tokenizers.Tokenizer.from_file(path), packing.load_encoding(path)
-    for text in [t or "" for _, t in ODD] + ["it's  a \n\n b\t c ", "½ x² ٣ \u200b \x85 z"]:
-        assert whole.encode(text, add_special_tokens=False).ids == fast.encode_ordinary(text)
+    whole = tokenizers.Tokenizer.from_file(path)
+    odd = ["it's  a \n\n b\t c ", "½ x² ٣ \u200b \x85 z", "a <|endoftext|>b<|endoftext|>", "<|endoftext", "x" + " " * 1_000_000 + "y\n", "\n" * 120_000]
+    for text in [t or "" for _, t in ODD] + odd:
+        assert whole.encode(text, add_special_tokens=False).ids == packing.token_ids(path, text)
 
 
 def test_packing_balances_cost_and_wastes_little():
@@ -181,6 +182,14 @@ def test_passage_removal_equals_plain_version(documents):
     assert {i: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for i, r in got.items()} == expected_passages(rows, 50)
 
 
+def test_one_phrase_in_very_many_surroundings_stays(spark):
+    """Each text holds a common phrase of 20 bytes, and no 50 bytes that another has."""
+    texts = spark.range(150_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.sha1(F.col("id").cast("string")), F.lit(" the common phrase is "), F.md5(F.col("id").cast("string"))).alias("text")
+    )
+    assert substrings.remove_repeated_passages(texts).where("n_removed > 0").count() == 0
+
+
 def test_suffix_groups_are_those_of_equal_prefixes():
     rng = np.random.default_rng(1)
     text = np.concatenate([rng.integers(97, 99, 400), np.full(100, 97), rng.integers(97, 99, 50), np.full(100, 97)]).astype(np.uint8)
@@ -266,6 +275,18 @@ def test_fingerprint_agreement_is_generalised_jaccard(documents):
     assert abs(np.mean(want) - np.mean(agree)) < 0.02
 
 
+@pytest.mark.parametrize("one, other", [("w", "w " * 9), ("a b", "a " * 30 + "b"), ("a a a b", "a b b b")])
+def test_fingerprint_agreement_of_texts_that_differ_in_counts(documents, one, other):
+    rows = [(2 * i + j, " ".join(f"{w}{i}" for w in text.split())) for i in range(400) for j, text in enumerate((one, other))]
+    got = as_dict(fingerprints.fingerprints(documents(rows), ["doc_id"]))
+    a, b = collections.Counter(one.split()), collections.Counter(other.split())
+    agree = [
+        np.mean([got[2 * i].fingerprint[k : k + 5] == got[2 * i + 1].fingerprint[k : k + 5] for k in range(0, len(got[0].fingerprint), 5)])
+        for i in range(400)
+    ]
+    assert abs(np.mean(agree) - sum((a & b).values()) / sum((a | b).values())) < 0.02
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -19,10 +19,12 @@ from tidings.operators.common import global_rank
 SAMPLES = 24
 # Gamma(2, 1) values at evenly spaced chances, read by bits of a hash.
 CHANCE_BITS = 9
-# A sample keeps the score's leading bits above the sampled term's, so the
-# lowest score is the minimum of one integer.
+# A sample keeps the score's leading bits above those of the sampled term and
+# weight, so the lowest score is the minimum of one integer.
 TERM_BITS = 20
 DIGITS = TERM_BITS // 4
+# Odd, so that the steps of a term's weight have different bits.
+STEP_BITS = 0x9E375
 
 
 def gamma_quantiles(chances: np.ndarray) -> np.ndarray:
@@ -36,7 +38,8 @@ def gamma_quantiles(chances: np.ndarray) -> np.ndarray:
 
 
 def sample_score(term: Column, ln_weight: Column, sample: int, gamma: Column, ln_gamma: Column, slope: Column) -> Column:
-    """One consistent weighted sample of a term: score and term in one integer.
+    """One consistent weighted sample of a term: its score, and bits of the term and
+    its rounded weight, in one integer.
 
     With r and c gamma(2, 1) and b uniform, all fixed by term and sample, the
     weight is rounded down to t steps of r in log space, shifted by b, and the
@@ -50,10 +53,11 @@ def sample_score(term: Column, ln_weight: Column, sample: int, gamma: Column, ln
     b = part(9, 12) * F.lit(2.0**-12)
     place = part(21, CHANCE_BITS).cast("int")
     ln_c = F.get(ln_gamma, place) + F.get(slope, place) * part(30, 14)
-    score = ln_c - r * (F.floor(ln_weight / r + b) - b + F.lit(1.0))
+    steps = F.floor(ln_weight / r + b)
+    score = ln_c - r * (steps - b + F.lit(1.0))
     # scores stay within a few hundred for any count a document can hold
     scaled = ((score + F.lit(1024.0)) * F.lit(float(1 << 32))).cast("long")
-    return F.shiftleft(scaled, TERM_BITS).bitwiseOR(part(44, TERM_BITS))
+    return F.shiftleft(scaled, TERM_BITS).bitwiseOR((part(44, TERM_BITS) + steps * STEP_BITS).bitwiseAND(F.lit((1 << TERM_BITS) - 1)))
 
 
 def lowest_samples() -> list[Column]:

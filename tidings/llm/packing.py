@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidings.llm.arrays import slices
 
@@ -29,6 +31,9 @@ PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 # How a byte-level BPE tokenizer splits text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_BLANK = 100_000
+LONG_BLANKS = re.compile(r"\s{%d}" % LONG_BLANK)
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary:
@@ -42,14 +47,22 @@ def byte_letters() -> dict[str, int]:
 def load_encoding(path: str) -> tiktoken.Encoding:
     """Encoder for a byte-level BPE file of the ``tokenizers`` library.
 
-    The ids equal that library's; this encoder is several times faster.  Names
-    of special tokens inside a text are ordinary text.
+    The ids equal that library's; this encoder is several times faster.  As there,
+    the name of an added token inside a text is that token.
     """
     with open(path, encoding="utf-8") as file:
         stored = json.load(file)
-    letters, special = byte_letters(), {t["content"] for t in stored["added_tokens"]}
+    letters, special = byte_letters(), {t["content"]: t["id"] for t in stored["added_tokens"]}
     ranks = {bytes(letters[c] for c in word): i for word, i in stored["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(path: str, text: str) -> list[int]:
+    """Ids of a whole text.  A text with a very long run of white space, on which the
+    fast encoder fails, is read by the ``tokenizers`` library itself."""
+    if len(text) >= LONG_BLANK and LONG_BLANKS.search(text):
+        return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    return load_encoding(path).encode(text, allowed_special="all")
 
 
 def piece_cost(length: int, capacity: int) -> float:
@@ -114,7 +127,6 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(tokenizer_path).encode_ordinary
         next_sequence = TaskContext.get().partitionId() << 40
         ids: list[bytes] = []
         names: list[int | None] = []
@@ -142,7 +154,7 @@ def pack_documents(
 
         for part in slices(batches, "text"):
             for name, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                got = encode(text or "")
+                got = token_ids(tokenizer_path, text or "")
                 got.append(end_id)
                 names.append(name)
                 ids.append(array("I", got).tobytes())

@@ -33,14 +33,14 @@ SLICE_BYTES = 1 << 18
 GATHERED = 1 << 21
 # Marks all strings of a window as removed.
 WHOLE = -1
-LOOKUPS = "bucket int, hashes binary, docs binary"
+LOOKUPS = "bucket int, anchors binary, hashes binary, docs binary"
 ANSWERS = "doc_id bigint, window bigint, strings bigint"
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
 
 
 def find_windows(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Windows of each text: row, first string, number of strings, anchor hash
-    and window hash (upper half from the anchor, lower half from the bytes)."""
+    """Windows of each text: row, first string, number of strings, hash of the
+    anchor and 64-bit hash of all bytes."""
     none = np.zeros(0, np.int64)
     if len(raw) < length:
         return none, none, none, none.view(np.uint64), none.view(np.uint64)
@@ -59,13 +59,12 @@ def find_windows(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
         left = np.repeat(count, parts) - 32 * inner
         first, count = np.repeat(first, parts) + 32 * inner, np.minimum(left, 32)
     code = mix(grams.hashes(length, first) * STEP + grams.hashes(length, first + count - 1) + count.astype(np.uint64))
-    window = anchor[first] & np.uint64(0xFFFFFFFF00000000) | code >> np.uint64(32)
-    return row[first], first, count, anchor[first], window
+    return row[first], first, count, anchor[first], code
 
 
-def settle(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by window and document without repeats, and whether each is the first holder."""
-    order = np.lexsort((docs, windows))
+def settle(anchors: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by anchor, window and document without repeats, and whether each is the first holder."""
+    order = np.lexsort((docs, windows, anchors))
     if not len(order):
         return order, np.zeros(0, bool)
     w, d = windows[order], docs[order]
@@ -79,28 +78,29 @@ def look_up_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     first holders of windows that share an anchor with others (strings = 0)."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, ...]] = []
 
         def send() -> pa.RecordBatch:
-            bucket, window, doc = (np.concatenate(c) for c in zip(*held))
+            anchor, window, doc = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            order, first = settle(window, doc)
+            bucket = anchor % np.uint32(buckets)
+            order, first = settle(anchor, window, doc)
             # a task answers repeats among its own documents at once
             rest = order[~first]
-            rows = [(-1 - int(doc[rest[0]] % buckets), window[rest].tobytes(), doc[rest].tobytes())] if len(rest) else []
+            rows = [(-1 - int(doc[rest[0]] % buckets), anchor[rest].tobytes(), window[rest].tobytes(), doc[rest].tobytes())] if len(rest) else []
             order = order[first]
             order = order[np.lexsort((doc[order], bucket[order]))]
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(cuts)):
                 part = order[cuts[b] : cuts[b + 1]]
-                rows.append((int(b), window[part].tobytes(), doc[part].tobytes()))
-            return pa.RecordBatch.from_pylist([dict(zip(("bucket", "hashes", "docs"), r)) for r in rows], schema)
+                rows.append((int(b), anchor[part].tobytes(), window[part].tobytes(), doc[part].tobytes()))
+            return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
-        schema = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary())])
+        schema = pa.schema([("bucket", pa.int32()), ("anchors", pa.binary()), ("hashes", pa.binary()), ("docs", pa.binary())])
         for part in slices(batches, "text", SLICE_BYTES):
             row, _, _, anchor, window = find_windows(*text_buffer(part.column(1)), length)
             ids = part.column(0).to_numpy()
-            held.append(((mix(anchor) % np.uint64(buckets)).astype(np.int32), window, ids[row]))
+            held.append(((mix(anchor) >> np.uint64(32)).astype(np.uint32), window, ids[row]))
             if sum(len(h[1]) for h in held) > GATHERED:
                 yield send()
         if held:
@@ -111,8 +111,9 @@ def look_up_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         doc = np.frombuffer(b"".join(rows["docs"]), np.int64)
         if rows["bucket"].iloc[0] < 0:
             return pd.DataFrame({"doc_id": doc, "window": window.view(np.int64), "strings": WHOLE})
-        order, first = settle(window, doc)
-        anchor = window[order] >> np.uint64(32)
+        anchor = np.frombuffer(b"".join(rows["anchors"]), np.uint32)
+        order, first = settle(anchor, window, doc)
+        anchor = anchor[order]
         begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
         several = np.repeat(np.add.reduceat(first.astype(int), begins) > 1, np.diff(np.append(begins, len(anchor)))) if len(anchor) else first
         asked = ~first | several
