@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir
 from tidings.llm.arrays import STEP, mix, slices
-from tidings.llm.shingles import MOST_ROWS, Bags, bag_similarity, shingle_bags
+from tidings.llm.shingles import MOST_ROWS, Bags, shingle_bags
+from tidings.operators.common import saved
 from tidings.operators.graph import connected_components
 
 BANDS, BAND_ROWS = 21, 6
@@ -27,11 +28,13 @@ REGISTERS = BANDS * BAND_ROWS
 # Pairs whose signatures agree less than this far below the wanted similarity
 # aren't compared: over three standard errors of the estimate.
 MARGIN = 0.12
-# Documents compared with each other at once within a bucket.
-BLOCK = 500
-# Pairs with as few documents as this are sent to every task, which then sorts only their texts.
+# Documents of a bucket compared with each other at once, and the most shingles they have on average.
+BLOCK, BLOCK_SHINGLES = 500, 1 << 22
+# Ids of documents in shared buckets are sent to every task up to this number (8 MB).
 FEW_IDS = 1 << 20
-SIGNATURES = "doc_id bigint, a bigint, b bigint, bands array<bigint>, registers binary"
+# Shingles that come to one task.
+SHARD_BYTES = 1 << 26
+SIGNATURES = "doc_id bigint, a bigint, b bigint, size bigint, bands array<bigint>, registers binary"
 
 
 def earliest_points(bags: Bags) -> np.ndarray:
@@ -68,7 +71,7 @@ def earliest_points(bags: Bags) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: a 128-bit sum over its bag (equal for equal bags), a hash
+    """Per document: a 128-bit sum over its bag (equal for equal bags), its size, a hash
     of each band of registers, and one byte per register."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,168 +94,140 @@ def signatures(docs: DataFrame) -> DataFrame:
                 np.append(0, np.cumsum(some * BANDS)).astype(np.int32), pa.array(code[some].ravel().view(np.int64))
             )
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *sums, bands, pa.array([p.tobytes() for p in points.astype(np.uint8)], pa.binary())],
-                names=["doc_id", "a", "b", "bands", "registers"],
+                [part.column(0), *sums, pa.array(np.bincount(bags.rows, bags.counts, bags.n_rows).astype(np.int64)), bands, pa.array([p.tobytes() for p in points.astype(np.uint8)], pa.binary())],
+                names=["doc_id", "a", "b", "size", "bands", "registers"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SIGNATURES)
 
 
-def likely_links(registers: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links that join the rows of ``registers`` into their likely groups: the
-    spanning forest of greatest estimated similarity, without weaker links than
-    ``least``."""
-    n, links = len(registers), []
-    best, source = np.full(n, -1.0), np.zeros(n, np.int64)
-    left = np.ones(n, bool)
-    now = 0
-    for _ in range(n - 1):
-        left[now] = False
-        close = (registers == registers[now]).mean(1)
-        better = left & (close > best)
-        best[better], source[better] = close[better], now
-        now = int(np.where(left, best, -2).argmax())
-        if best[now] >= least:
-            links.append((int(source[now]), now))
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``: 32 bits for each shingle and
+    repeat of it, so that common bits count the overlap of two bags."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", most_rows=MOST_ROWS):
+            bags = shingle_bags(part.column(1))
+            which = np.repeat(np.arange(len(bags.counts)), bags.counts)
+            again = np.arange(len(which)) - np.repeat(np.cumsum(bags.counts) - bags.counts, bags.counts)
+            codes = (mix(bags.hashes[which] + again.astype(np.uint64) * STEP) >> np.uint64(32)).astype(np.uint32)
+            ends = np.searchsorted(bags.rows[which], np.arange(bags.n_rows + 1)).tolist()
+            sets = pa.array([codes[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), sets], names=["doc_id", "shingles"])
+
+    few = ids.count() <= FEW_IDS
+    wanted = docs.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("_id"), "left_semi")
+    return wanted.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id bigint, shingles binary")
+
+
+def confirmed_links(rows: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
+    """Links between documents of different classes among ``rows`` (doc_id, class_id,
+    asks, registers, shingles) that really are ``similarity`` alike.
+
+    Every document that ``asks`` is compared with all others whose signature looks
+    similar enough, unless a link found before has joined their classes."""
+    ids, asks = rows["doc_id"].to_numpy(), rows["asks"].to_numpy()
+    _, group = np.unique(rows["class_id"].to_numpy(), return_inverse=True)
+    registers = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(-1, REGISTERS)
+    links, codes, sizes = [], None, None
+    for i in np.flatnonzero(asks):
+        near = np.flatnonzero(group != group[i])
+        near = near[(registers[near] == registers[i]).mean(1) >= similarity - MARGIN]
+        if not len(near):
+            continue
+        if codes is None:
+            sizes = rows["shingles"].str.len().to_numpy() // 4
+            values, codes = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint32), return_inverse=True)
+            starts, held = np.cumsum(sizes) - sizes, np.zeros(len(values), bool)
+        mine = codes[starts[i] : starts[i] + sizes[i]]
+        held[mine] = True
+        common = np.array([np.count_nonzero(held[codes[starts[j] : starts[j] + sizes[j]]]) for j in near])
+        held[mine] = False
+        for j in near[common >= similarity * (sizes[i] + sizes[near] - common)]:
+            if group[j] != group[i]:
+                links.append((int(ids[i]), int(ids[j])))
+                group[group == group[j]] = group[i]
     return links
 
 
-def candidate_links(bags: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (one, other) of ``bags`` (doc_id, bands, registers) that share a band
-    and look similar enough, as few as hold each bucket's groups together.  Those
-    that turn out less similar leave gaps, which ``links_between_classes`` closes.
-
-    A bucket with more than ``BLOCK`` documents is cut into blocks; about a
-    hundred of its documents are in every block and join them."""
-    keyed = bags.select("doc_id", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", "band"), blocks).cast("int")
-    in_all = (blocks > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < 100)
-    placed = keyed.join(shared, "band").select(
-        "doc_id", "band", F.explode(F.when(in_all, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))).alias("block")
-    )
-    placed = placed.join(bags.select(F.col("doc_id").alias("_id"), "registers"), F.col("doc_id") == F.col("_id")).drop("_id")
+def compare_cells(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (one, other) found within each cell of ``placed`` (doc_id, class_id, asks,
+    cell).  A document comes to its cells with its signature and shingles, and only
+    links leave them."""
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["band", "block", "doc_id"])
-        ids = rows["doc_id"].to_numpy()
-        registers = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(-1, REGISTERS)
-        band, block = rows["band"].to_numpy(), rows["block"].to_numpy()
-        edges = np.flatnonzero(np.concatenate([[True], (band[1:] != band[:-1]) | (block[1:] != block[:-1]), [True]]))
-        start, size = edges[:-1], np.diff(edges)
-        pairs = start[size == 2]
-        close = (registers[pairs] == registers[pairs + 1]).mean(1) >= similarity - MARGIN
-        one, other = [ids[pairs[close]]], [ids[pairs[close] + 1]]
-        for first, n in zip(start[size > 2], size[size > 2]):
-            found = np.array(likely_links(registers[first : first + n], similarity - MARGIN), np.int64).reshape(-1, 2) + first
-            one.append(ids[found[:, 0]])
-            other.append(ids[found[:, 1]])
-        one, other = np.concatenate(one), np.concatenate(other)
-        return pd.DataFrame({"one": np.minimum(one, other), "other": np.maximum(one, other)}).drop_duplicates()
-
-    shards = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    shard = F.pmod(F.xxhash64("band", "block"), F.lit(shards)).alias("shard")
-    return placed.groupBy(shard).applyInPandas(link, "one bigint, other bigint").distinct()
-
-
-def links_between_classes(keyed: DataFrame, bags: DataFrame, similarity: float, most: int) -> DataFrame:
-    """Pairs (one, other, more) of ``keyed`` (doc_id, band, class_id) that share a
-    band and look similar enough by their registers in ``bags``, but are in
-    different classes.
-
-    Every document outside a bucket's largest class is compared with the whole
-    bucket, a block of each at a time.  It gets its ``most`` likeliest pairs per
-    block; ``more`` tells that there are others."""
-    sizes = keyed.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    split = (
-        sizes.groupBy("band")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("_largest"))
-        .where(F.col("n") > F.col("_largest.n"))
-    )
-    rows = F.ceil((F.col("n") - F.col("_largest.n")) / BLOCK).cast("int")
-    columns = F.ceil(F.col("n") / BLOCK).cast("int")
-    place = F.xxhash64("doc_id", "band")
-    own_row, own_column = F.pmod(place, rows).cast("int"), F.pmod(place, columns).cast("int")
+        found = [pair for _, cell in rows.groupby("cell", sort=False) for pair in confirmed_links(cell, similarity)]
+        return pd.DataFrame(found, columns=["one", "other"], dtype=np.int64)
+
+    content = sets.select(F.col("doc_id").alias("_id"), "registers", "shingles")
+    whole = placed.join(content, F.col("doc_id") == F.col("_id")).drop("_id")
+    size = placed.join(sets.select(F.col("doc_id").alias("_id"), F.octet_length("shingles").alias("_size")), F.col("doc_id") == F.col("_id"))
+    total = size.agg(F.sum("_size")).first()[0] or 0
+    shards = max(int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARD_BYTES))
+    return whole.groupBy(F.pmod(F.xxhash64("cell"), F.lit(shards)).alias("_shard")).applyInPandas(link, "one bigint, other bigint").distinct()
+
+
+def shared_buckets(bags: DataFrame) -> DataFrame:
+    """(doc_id, band, n, blocks): the buckets with more than one of ``bags``, their size
+    and the number of blocks to cut them into.  Of buckets with the same documents one is left."""
+    keyed = bags.select("doc_id", "size", F.explode("bands").alias("band"))
+    members = F.bit_xor(F.xxhash64("doc_id")).alias("_members")
+    buckets = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("_total"), members).where(F.col("n") > 1)
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("_total") / BLOCK_SHINGLES)).cast("int")
+    single = buckets.groupBy("n", "_total", "_members").agg(F.min("band").alias("_band")).select("_band", "n", blocks.alias("blocks"))
+    return keyed.join(single, F.col("band") == F.col("_band")).select("doc_id", "band", "n", "blocks")
+
+
+def links_within_blocks(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the documents of each block.  About a hundred documents of a
+    larger bucket are in all of its blocks and join them."""
+    own = F.pmod(F.xxhash64("doc_id", "band"), "blocks").cast("int")
+    in_all = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < 100)
+    block = F.explode(F.when(in_all, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
+    placed = buckets.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(True).alias("asks"), "band", block.alias("_block"))
+    return compare_cells(placed.withColumn("cell", F.xxhash64("band", "_block")).drop("band", "_block"), sets, similarity)
+
+
+def links_between_classes(buckets: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents of a bucket that are still in different ``classes``.
+
+    Every document outside a bucket's largest class asks the whole bucket, a block
+    of each at a time.  Buckets of one block have been compared already."""
+    split = buckets.where("blocks > 1").join(classes, F.col("doc_id") == F.col("node"), "left")
+    keyed = split.select("doc_id", "band", "n", "blocks", F.coalesce("component", "doc_id").alias("class_id"))
+    sizes = keyed.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.groupBy(F.col("band").alias("_band")).agg(F.max(F.struct("_n", "class_id")).alias("_largest"))
+    rows = F.ceil((F.col("n") - F.col("_largest._n")) * F.col("blocks") / F.col("n")).cast("int")
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id", "band"), n).cast("int") for n in (rows, F.col("blocks")))
 
     def cell(row: Column, column: Column, asks: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(asks).alias("asks"))
+        return F.struct(F.xxhash64("band", row, column).alias("cell"), F.lit(asks).alias("asks"))
 
     asked = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: cell(row, own_column, False))
-    asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: cell(own_row, column, True))
+    asking = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda column: cell(own_row, column, True))
     cells = F.when(F.col("class_id") == F.col("_largest.class_id"), asked).otherwise(F.concat(asked, asking))
-    placed = keyed.join(split, "band").select("doc_id", "class_id", "band", F.explode(cells).alias("_cell"))
-    placed = placed.select("doc_id", "class_id", "band", "_cell.*").join(
-        bags.select(F.col("doc_id").alias("_id"), "registers"), F.col("doc_id") == F.col("_id")
-    )
+    placed = keyed.join(largest, F.col("band") == F.col("_band")).where(F.col("n") > F.col("_largest._n"))
+    return compare_cells(placed.select("doc_id", "class_id", F.inline(cells)), sets, similarity)
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        one, other, more = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        for _, cell in rows.groupby(["band", "row", "column"], sort=False):
-            ids, classes, asks = cell["doc_id"].to_numpy(), cell["class_id"].to_numpy(), cell["asks"].to_numpy()
-            registers = np.frombuffer(b"".join(cell["registers"]), np.uint8).reshape(-1, REGISTERS)
-            asked_ids, asked_classes, asked_registers = ids[~asks], classes[~asks], registers[~asks]
-            for i in np.flatnonzero(asks):
-                close = (asked_registers == registers[i]).mean(1)
-                found = np.flatnonzero((close >= similarity - MARGIN) & (asked_classes != classes[i]))
-                likeliest = found[np.argsort(-close[found], kind="stable")[:most]]
-                one.append(np.full(len(likeliest), ids[i]))
-                other.append(asked_ids[likeliest])
-                more.append(np.full(len(likeliest), len(found) > most))
-        one, other = np.concatenate(one), np.concatenate(other)
-        return pd.DataFrame({"one": np.minimum(one, other), "other": np.maximum(one, other), "more": np.concatenate(more)})
-
-    shards = int(bags.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    shard = F.pmod(F.xxhash64("band", "row", "column"), F.lit(shards)).alias("shard")
-    found = placed.drop("_id").groupBy(shard).applyInPandas(link, "one bigint, other bigint, more boolean")
-    return found.groupBy("one", "other").agg(F.max("more").alias("more"))
-
-
-def similar_pairs(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` whose shingle bags really are that similar."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", most_rows=MOST_ROWS):
-            close = bag_similarity(shingle_bags(part.column(2)), shingle_bags(part.column(3))) >= similarity
-            yield part.select([0, 1]).filter(pa.array(close))
 
-    ids = pairs.select(F.explode(F.array("one", "other")).alias("_id")).distinct()
-    if ids.count() <= FEW_IDS:
-        docs = docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left_semi")
-    # both joins match doc_id, so they read the texts from one exchange
-    with_one = pairs.join(docs, F.col("one") == F.col("doc_id")).select("one", "other", F.col("text").alias("_text"))
-    both = with_one.join(docs, F.col("other") == F.col("doc_id")).select("one", "other", F.col("_text"), "text")
-    return both.mapInArrow(compare, "one bigint, other bigint")
+def linked_classes(bags: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of all ``bags`` (doc_id, bands, registers, size) that a chain
+    of similar pairs joins to others.
 
+    Blocks of each bucket are compared within, which joins most documents.  Then
+    those outside a bucket's largest class are compared with all of the bucket."""
+    buckets = saved(shared_buckets(bags))
+    texts = shingle_sets(docs, buckets.select(F.col("doc_id").alias("_id")).distinct())
+    sets = saved(texts.join(bags.select(F.col("doc_id").alias("_id"), "registers"), F.col("doc_id") == F.col("_id")).drop("_id"))
 
-def linked_classes(bags: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """(node, component) of all ``bags`` (doc_id, bands, registers) that a chain of
-    similar pairs joins to others.
-
-    Few pairs join most documents.  Then those still apart are compared, with
-    more pairs each time, until none that looks similar enough is untested."""
-    tested = candidate_links(bags, similarity).checkpoint()
-    links = similar_pairs(tested, docs, similarity).checkpoint()
-    keyed = bags.select("doc_id", F.explode("bands").alias("band"))
-    # the only pair of a bucket of two has been looked at
-    crowded = keyed.groupBy(F.col("band").alias("_band")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2)
-    keyed = keyed.join(crowded, F.col("band") == F.col("_band"), "left_semi").checkpoint()
-    most, changed, more = 4, True, True
-    while True:
-        if changed:
-            ends = links.select(F.explode(F.array("one", "other")).alias("node"))
-            classes = connected_components(ends, links.select(F.col("one").alias("src"), F.col("other").alias("dst"))).checkpoint()
-        if not more:
-            return classes
-        grouped = keyed.join(classes, F.col("doc_id") == F.col("node"), "left")
-        grouped = grouped.select("doc_id", "band", F.coalesce("component", "doc_id").alias("class_id"))
-        found = links_between_classes(grouped, bags, similarity, most).checkpoint()
-        more = not found.where("more").isEmpty()
-        new = found.select("one", "other").join(tested, ["one", "other"], "left_anti").checkpoint()
-        confirmed = similar_pairs(new, docs, similarity).checkpoint()
-        changed = not confirmed.isEmpty()
-        tested, links = tested.unionByName(new), links.unionByName(confirmed)
-        most *= 8
+    def classes(links: DataFrame) -> DataFrame:
+        ends = links.select(F.explode(F.array("one", "other")).alias("node"))
+        return saved(connected_components(ends, links.select(F.col("one").alias("src"), F.col("other").alias("dst"))))
+
+    links = saved(links_within_blocks(buckets, sets, similarity))
+    found = classes(links)
+    more = saved(links_between_classes(buckets, found, sets, similarity))
+    return found if more.isEmpty() else classes(links.unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -268,11 +243,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     bags = (
         signed.where(F.col("a").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("a", "b")
-        .agg(F.min(F.struct("doc_id", "bands", "registers")).alias("_first"))
+        .agg(F.min(F.struct("doc_id", "size", "bands", "registers")).alias("_first"))
         .select("a", "b", "_first.*")
         .checkpoint()
     )
-    classes = linked_classes(bags.select("doc_id", "bands", "registers"), docs.select("doc_id", "text"), similarity)
+    classes = linked_classes(bags.select("doc_id", "size", "bands", "registers"), docs.select("doc_id", "text"), similarity)
     named = bags.select("a", "b", F.col("doc_id").alias("_first")).join(
         classes.select(F.col("node").alias("_first"), "component"), "_first", "left"
     )
