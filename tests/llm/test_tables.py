@@ -47,7 +47,9 @@ def test_mix_meets_targets(spark):
         assert 0 <= target[source] - taken[source] < 1.001
     again = mixing.mix_sources(docs.repartition(7), (3, 1, 2), 1.5, 2.0).collect()
     assert sorted((r.doc_id, r.taken) for r in got) == sorted((r.doc_id, r.taken) for r in again)
-    assert set(mixing.mixed_documents(docs, (3, 1, 2), 1.5).columns) == set(docs.columns)
+    nameless = spark.createDataFrame([(None, "two words", "a", "x")] * 3, docs.schema)
+    mixed = mixing.mixed_documents(docs.unionByName(nameless), (3, 1, 2), 1.5)
+    assert set(mixed.columns) == set(docs.columns) and mixed.where("doc_id IS NULL").count() == 3
     assert mixing.mix_sources(docs.limit(0), (1,)).count() == 0
 
 

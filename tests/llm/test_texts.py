@@ -135,22 +135,32 @@ def test_line_dedup_equals_plain_version(documents):
     assert got[30].n_dropped == 3 and got[30].row.row == "extra"
 
 
-def test_line_dedup_is_reversible(spark, documents):
-    rows = [(i, "a line of more than forty characters for this test") for i in range(6)]
-    pairs = lines.line_pairs(documents(rows))
-    assert lines.repeated_lines(pairs).first().n_docs == 6
-    # deleting two documents takes the line below the limit, and out of the filters
-    left = lines.repeated_lines(pairs.where("doc_id > 1"))
-    assert left.count() == 0
-    repeated = lines.repeated_lines(pairs)
-    filters = lines.build_filters(repeated, 1)
-    emptied = lines.update_filters(filters, 1, left, repeated)
-    key = repeated.select("a", "b").toPandas()
-    a, b = key["a"].to_numpy(), key["b"].to_numpy()
-    assert cuckoo.CuckooFilter.load(filters.first()["filter"]).contains(a, b).all()
-    assert not cuckoo.CuckooFilter.load(emptied.first()["filter"]).contains(a, b).any()
-    restored = lines.update_filters(emptied, 1, repeated, left)
-    assert cuckoo.CuckooFilter.load(restored.first()["filter"]).contains(a, b).all()
+@pytest.mark.parametrize("sent_shards", [128, 0])
+def test_line_dedup_is_reversible(documents, monkeypatch, sent_shards):
+    """Documents that come and go leave the index as it was, with few shards and with many."""
+    monkeypatch.setattr(lines, "SENT_SHARDS", sent_shards)
+    monkeypatch.setattr(lines, "SHARD_KEYS", 8)
+    monkeypatch.setattr(lines, "PART_LINES", 20)
+    shared = [f"line {j} of more than forty characters for this test" for j in range(60)]
+    rows = [(i, "\n".join(shared[j] for j in range(60) if (i * 7 + j) % (2 + j % 9) == 0)) for i in range(30)]
+    old, new = rows[:20], rows[20:]
+
+    def found(index, docs):
+        return {i: (r.n_dropped, r.kept) for i, r in as_dict(lines.drop_lines(documents(docs), index)).items()}
+
+    first = lines.index_lines(documents(old))
+    assert first.shards > 1
+    grown = lines.update_index(first, documents(new), documents([]))
+    assert found(grown, rows) == {i: r[1:] for i, r in expected_lines(rows, 5, 40).items()}
+    back = lines.update_index(grown, documents([]), documents(new))
+    assert found(back, old) == found(first, old) == {i: r[1:] for i, r in expected_lines(old, 5, 40).items()}
+    assert sorted(back.repeated.collect()) == sorted(first.repeated.collect())
+    # keys that are no longer repeated have left the filters
+    gone = grown.repeated.join(back.repeated, ["a", "b"], "left_anti").toPandas()
+    left = {f.shard: cuckoo.CuckooFilter.load(f["filter"]) for f in back.filters.collect()}
+    places = gone["b"].to_numpy() >> 16 & first.shards - 1
+    still = [left[s].contains(gone["a"].to_numpy()[places == s], gone["b"].to_numpy()[places == s]).sum() for s in set(places)]
+    assert len(gone) > 0 and sum(still) == 0
 
 
 def test_cuckoo_filter_finds_all_and_few_others():

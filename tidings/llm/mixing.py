@@ -125,6 +125,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.
     Documents without words are kept once.  Rows without an id are kept once too."""
     taken = mix_sources(docs, weights, share, most_repeats)
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(F.lit(1))
-    times = taken.groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).cast("int").alias("_times"))
-    rows = docs.select("doc_id", F.struct("*").alias("_row")).join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return rows.select("_row", F.explode(F.expr("array_repeat(1, _times)"))).select("_row.*")
+    times = taken.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_id")).agg(F.max(copies).cast("int").alias("_times"))
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("_row")).join(times, F.col("doc_id") == F.col("_id"))
+    mixed = rows.select("_row", F.explode(F.expr("array_repeat(1, _times)"))).select("_row.*")
+    return mixed.unionByName(docs.where("doc_id IS NULL"))

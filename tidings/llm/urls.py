@@ -86,8 +86,8 @@ def judge_templates(labelled: DataFrame, least_purity: float, weight: float, ali
     count.  Templates below the same node are merged if they differ from all of
     these together by at most ``alike`` standard errors; others stand alone."""
     counts = labelled.groupBy("host", "template").agg(F.count("good").alias("_n"), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0)).alias("_good"))
-    overall = F.coalesce(F.sum("_good").over(Window.partitionBy()) / F.nullif(F.sum("_n").over(Window.partitionBy()), F.lit(0)), F.lit(1.0))
-    counts = counts.withColumn("_prior", overall)
+    overall = F.coalesce(F.sum("_good") / F.nullif(F.sum("_n"), F.lit(0)), F.lit(1.0)).alias("_prior")
+    counts = counts.crossJoin(F.broadcast(counts.agg(overall)))  # one row
 
     def purity(good: Column, n: Column) -> Column:
         return (good + weight * F.col("_prior")) / (n + weight)
