@@ -9,12 +9,14 @@ it returns the running query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidings.functions.text import full_text, hashtags
+from tidings.functions.time import delivery_week
+from tidings.operators.asof import DAY_MICROS
 from tidings.operators.posts import flatten_posts, with_post_time
 from tidings.operators.profiles import profile_snapshots
 from tidings.operators.upsert import live_rows, upsert
@@ -99,15 +101,33 @@ def _upsert_counts(table_path: str, keys: list[str]):
     return sink
 
 
+def with_window_time(rows: DataFrame) -> DataFrame:
+    """Add ``window_ts`` to rows with ``post_ts``: the post time, moved back by
+    ``days_back`` whole days if it lies after the row's delivery.
+
+    The watermark follows ``window_ts``, so a post dated in the future doesn't make
+    the posts that really arrive next count as late."""
+    delivered = F.unix_date(F.date_add(delivery_week("source_file"), 8)).cast("long") * 86400
+    ahead = F.ceil((F.unix_seconds("post_ts") - delivered) / 86400)
+    dated = rows.withColumn("days_back", F.greatest(F.coalesce(ahead, F.lit(0)), F.lit(0)))
+    return dated.withColumn("window_ts", F.timestamp_micros(F.unix_micros("post_ts") - F.col("days_back") * DAY_MICROS))
+
+
+def window_start() -> Column:
+    """Start of window ``w`` at the post's own time."""
+    return F.timestamp_micros(F.unix_micros("w.start") + F.col("days_back") * DAY_MICROS).alias("window_start")
+
+
 def run_daily_english_counts(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running count of English rows per UTC day.  State for a day is kept
     until the watermark (latest post time minus :data:`LATENESS`) passes it."""
     rows = with_post_time(stream.where(F.col("lang") == "en")).where(F.col("post_ts").isNotNull())
     counts = (
-        rows.withWatermark("post_ts", LATENESS)
-        .groupBy(F.window("post_ts", "1 day").alias("w"))
+        with_window_time(rows)
+        .withWatermark("window_ts", LATENESS)
+        .groupBy(F.window("window_ts", "1 day").alias("w"), "days_back")
         .agg(F.count(F.lit(1)).alias("n_posts"))
-        .select(F.col("w.start").alias("window_start"), "n_posts")
+        .select(window_start(), "n_posts")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(table_path, ["window_start"]))
     writer = writer.option("checkpointLocation", checkpoint)
@@ -116,7 +136,7 @@ def run_daily_english_counts(stream: DataFrame, table_path: str, checkpoint: str
 
 def _tag_rows(stream: DataFrame) -> DataFrame:
     rows = stream.select(
-        F.col("id"), F.col("created_at"), F.explode(F.array_distinct(hashtags(full_text()))).alias("hashtag")
+        "id", "created_at", "source_file", F.explode(F.array_distinct(hashtags(full_text()))).alias("hashtag")
     )
     return with_post_time(rows, day_col=None).where(F.col("post_ts").isNotNull())
 
@@ -126,13 +146,13 @@ def run_hashtag_windows(
 ) -> StreamingQuery:
     """Hashtag counts per event-time window (tumbling, or sliding when
     ``slide`` is given); a row counts a tag once."""
-    window = F.window("post_ts", size, slide) if slide else F.window("post_ts", size)
+    window = F.window("window_ts", size, slide) if slide else F.window("window_ts", size)
     counts = (
-        _tag_rows(stream)
-        .withWatermark("post_ts", LATENESS)
-        .groupBy(window.alias("w"), "hashtag")
+        with_window_time(_tag_rows(stream))
+        .withWatermark("window_ts", LATENESS)
+        .groupBy(window.alias("w"), "days_back", "hashtag")
         .agg(F.count(F.lit(1)).alias("n_posts"))
-        .select(F.col("w.start").alias("window_start"), "hashtag", "n_posts")
+        .select(window_start(), "hashtag", "n_posts")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(table_path, ["window_start", "hashtag"]))
     writer = writer.option("checkpointLocation", checkpoint)
