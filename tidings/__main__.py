@@ -13,6 +13,7 @@ from tidings.plans import (
     activity,
     bursts,
     calendar,
+    coordination,
     etl,
     event_context,
     graph,
@@ -31,12 +32,13 @@ from tidings.plans import (
     summaries,
     timeline,
     users,
+    weekly,
     words,
 )
 
 _MODULES = [
-    activity, bursts, calendar, etl, event_context, graph, labels, layout, lines, merges, models, publish, quality, restore,
-    search, similarity, sketches, social, summaries, timeline, users, words,
+    activity, bursts, calendar, coordination, etl, event_context, graph, labels, layout, lines, merges, models, publish, quality, restore,
+    search, similarity, sketches, social, summaries, timeline, users, weekly, words,
 ]
 
 
