@@ -1,6 +1,9 @@
 """Mixing, languages, urls and vectors on small invented tables, and the pipeline."""
 
 import collections
+import hashlib
+import re
+import zlib
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import data_dir
-from tidings.llm import language, mixing, neighbours, urls
+from tidings.llm import language, mixing, neighbours, queries, urls
 
 
 def plain_targets(sizes, weights, share, most):
@@ -155,3 +158,64 @@ def test_pipeline_keeps_columns(spark):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, source).count() >= docs.count()
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), source).count() == 0, name
+
+
+def test_registered_results_of_the_given_documents(spark):
+    """The queries' digests, splits and laws, worked out again from the tables."""
+    root = data_dir("sf0.001")
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+
+    def found(query):
+        rows = query(spark, root).collect()
+        assert {r.doc_id for r in rows} == set(docs)
+        return rows
+
+    for r in found(queries.document_languages):
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) and 0 <= r.score <= 1
+        assert r.lang_pred in {d.lang for d in docs.values()} | {"und"}
+    shards = found(queries.document_shards)
+    sizes = collections.Counter()
+    for r in shards:
+        raw = (docs[r.doc_id].text or "").encode()
+        assert (r["size"], r.text_crc32, r.law, r.grown_shard) == (len(raw) + 1, zlib.crc32(raw), "bytes", None)
+        sizes[r.shard] += r["size"]
+    largest = max(r["size"] * sum(o.text_crc32 == r.text_crc32 for o in shards) for r in shards)
+    assert set(sizes) <= set(range(8)) and max(sizes.values()) <= max(largest, sum(sizes.values()) / 8 + largest)
+    assert all(sorted(r.slot for r in shards if r.shard == s) == list(range(sum(r.shard == s for r in shards))) for s in sizes)
+    for query in (queries.documents_without_repeated_lines, queries.documents_without_repeated_passages):
+        for r in found(query):
+            if not (r.n_dropped if "n_dropped" in r else r.n_removed):
+                assert r.kept_sha256 == hashlib.sha256((docs[r.doc_id].text or "").encode()).hexdigest()
+    words = sum(r["size"] for r in found(queries.mixed_sources))
+    assert words == sum(len(re.findall(r"[^\x20\x09-\x0D]+", d.text or "")) for d in docs.values())
+    prints = found(queries.document_fingerprints)
+    same = collections.defaultdict(set)
+    for r in prints:
+        same[docs[r.doc_id].text].add(r.fingerprint)
+    assert all(len(f) == 1 for f in same.values()) and all(r.n_chars == len(docs[r.doc_id].text or "") for r in prints)
+    assert len({r.class_id for r in queries.near_duplicate_documents(spark, root).collect()}) <= len(same)
+
+
+def test_registered_url_rules(spark, tmp_path):
+    rows = [(1, "http://example.com/en/1"), (2, "http://www.example.com/en/1"), (3, "http://a.net/fr/2"), (4, "http://a.net/de/2"), (5, "http://b.example.com/de/")]
+    spark.createDataFrame([(*r, "") for r in rows], "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(2, 0, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in queries.filtered_pages(spark, str(tmp_path)).collect()}
+    assert got[1] == ("example.com/en/", "block") and got[2] == ("www.example.com/en/", "allow")
+    assert got[3] == ("net/fr/", "block") and got[4][0] is None and got[5] == ("com/", "allow")
+
+
+def test_registered_nearest_vectors_equal_brute_force(spark):
+    root = data_dir("sf0.001")
+    rows = {r.vec_id: np.array(r.embedding, float) for r in spark.read.parquet(f"{root}/embeddings.parquet").collect()}
+    ids = np.array(sorted(rows))
+    unit = np.stack([rows[i] / np.linalg.norm(rows[i]) for i in ids])
+    got = collections.defaultdict(list)
+    for r in queries.nearest_embeddings(spark, root).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    hits = []
+    for q in ids[ids % 50 == 0]:
+        close = unit @ unit[np.searchsorted(ids, q)]
+        close[np.searchsorted(ids, q)] = -2
+        hits.append(len(set(ids[np.argsort(-close, kind="stable")[:5]]) & set(got[q])) / 5)
+    assert np.mean(hits) >= 0.9

@@ -102,12 +102,15 @@ def test_shards_keep_copies_together(documents):
 
 
 def test_schedule_places_largest_first():
-    assert sharding.schedule([5, 9, 5, 1, 4], 2) == [1, 0, 1, 1, 0] or sum([5, 5]) == 10
-    loads = collections.Counter()
-    sizes = [random.Random(1).randint(1, 100) for _ in range(200)]
-    for size, shard in zip(sizes, sharding.schedule(sizes, 4)):
-        loads[shard] += size
-    assert max(loads.values()) - min(loads.values()) <= max(sizes)
+    rng = random.Random(1)
+    for sizes, shards in [([5, 9, 5, 1, 4], 2), ([rng.randint(1, 100) for _ in range(200)], 4)]:
+        want = [0] * shards
+        for size in sorted(sizes, reverse=True):
+            want[want.index(min(want))] += size
+        loads = [0] * shards
+        for size, shard in zip(sizes, sharding.schedule(sizes, shards), strict=True):
+            loads[shard] += size
+        assert sorted(loads) == sorted(want)
 
 
 def expected_lines(rows, min_docs, min_chars):
@@ -186,7 +189,11 @@ def expected_passages(rows, length):
     return out
 
 
-def test_passage_removal_equals_plain_version(documents):
+@pytest.mark.parametrize("least_crowd", [50, 2])
+def test_passage_removal_equals_plain_version(documents, monkeypatch, least_crowd):
+    monkeypatch.setattr(substrings, "LEAST_CROWD", least_crowd)
+    monkeypatch.setattr(substrings, "SAMPLED", 1)
+    monkeypatch.setattr(substrings, "CROWD_SHARE", 0)
     rows = ODD + [(40 + i, prose(40 + i, 20) + LONG[100 * i : 100 * i + 50 + i] + "z" * 40 * i) for i in range(6)]
     got = as_dict(substrings.remove_repeated_passages(documents(rows)))
     assert {i: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for i, r in got.items()} == expected_passages(rows, 50)

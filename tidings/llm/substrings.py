@@ -10,6 +10,10 @@ anchor form a window.
    removed whole.  This settles copies, apart from the edges of passages.
 2. Where different windows share an anchor, their suffixes are sorted to find
    which strings are shared.  Only the first holder of a window asks for this.
+
+A phrase that very many texts have in different surroundings is the anchor of
+very many windows.  Such anchors are found beforehand, and the strings of their
+windows are dealt one by one to the smallest document that has them.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ ANCHOR = 20
 SLICE_BYTES = 1 << 18
 # Windows a task gathers before it settles repeats among them and sends the rest.
 GATHERED = 1 << 21
+# An anchor is crowded if this share of the windows of every ``SAMPLED``-th document
+# are different ones with it, and ``LEAST_CROWD`` at least.  This decides where
+# windows are compared, not which.
+CROWD_SHARE, LEAST_CROWD, SAMPLED = 1 / 2000, 50, 64
 # Marks all strings of a window as removed.
 WHOLE = -1
 LOOKUPS = "bucket int, anchors binary, hashes binary, docs binary"
@@ -62,6 +70,52 @@ def find_windows(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
     return row[first], first, count, anchor[first], code
 
 
+def anchor_number(anchor: np.ndarray) -> np.ndarray:
+    """32 bits that stand for an anchor."""
+    return (mix(anchor) >> np.uint64(32)).astype(np.uint32)
+
+
+def crowded_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """Numbers of the anchors that very many different windows share."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            _, _, _, anchor, window = find_windows(*text_buffer(part.column(1)), length)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor_number(anchor).astype(np.int64)), pa.array(window.view(np.int64))], ["anchor", "window"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    seen = sample.mapInArrow(read, "anchor bigint, window bigint").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    least = max(LEAST_CROWD, CROWD_SHARE * (seen.agg(F.sum("n")).first()[0] or 0))
+    return np.array([r.anchor for r in seen.where(F.col("n") >= least).collect()], np.uint32)
+
+
+def compare_strings(docs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    """Which strings of the windows with ``crowded`` anchors a smaller document has, as
+    a bit each.  Every string goes its own way by its hash, and tasks reduce their
+    own to the smallest document first."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", SLICE_BYTES):
+            raw, starts = text_buffer(part.column(1))
+            row, first, count, anchor, window = find_windows(raw, starts, length)
+            here = np.flatnonzero(np.isin(anchor_number(anchor), crowded))
+            owner = np.repeat(here, count[here])
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(count[here]) - count[here], count[here])
+            at, half = first[owner] + place, length // 2
+            codes = [np.zeros(0, np.uint64)] * 2
+            if len(at):
+                grams = Grams(raw, length)
+                codes = [grams.hashes(length, at), mix(grams.hashes(half, at) * STEP ^ grams.hashes(length - half, at + half))]
+            columns = [part.column(0).to_numpy()[row[owner]], window[owner].view(np.int64), place, *[c.view(np.int64) for c in codes]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "window", "place", "a", "b"])
+
+    strings = docs.mapInArrow(read, "doc_id bigint, window bigint, place bigint, a bigint, b bigint").checkpoint()
+    holders = strings.groupBy("a", "b").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").cast("int"))
+    later = strings.join(holders, ["a", "b"]).where(F.col("doc_id") > F.col("_first"))
+    return later.groupBy("doc_id", "window").agg(F.bit_or(bit).alias("strings"))
+
+
 def settle(anchors: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by anchor, window and document without repeats, and whether each is the first holder."""
     order = np.lexsort((docs, windows, anchors))
@@ -73,9 +127,10 @@ def settle(anchors: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> tuple[
     return order, np.append(True, w[1:] != w[:-1])
 
 
-def look_up_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+def look_up_windows(docs: DataFrame, length: int, buckets: int, crowded: np.ndarray) -> DataFrame:
     """Answers for windows that a smaller document has (strings = -1) and for
-    first holders of windows that share an anchor with others (strings = 0)."""
+    first holders of windows that share an anchor with others (strings = 0).
+    Windows with ``crowded`` anchors are left out."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -99,8 +154,9 @@ def look_up_windows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         schema = pa.schema([("bucket", pa.int32()), ("anchors", pa.binary()), ("hashes", pa.binary()), ("docs", pa.binary())])
         for part in slices(batches, "text", SLICE_BYTES):
             row, _, _, anchor, window = find_windows(*text_buffer(part.column(1)), length)
-            ids = part.column(0).to_numpy()
-            held.append(((mix(anchor) >> np.uint64(32)).astype(np.uint32), window, ids[row]))
+            number = anchor_number(anchor)
+            mine = ~np.isin(number, crowded)
+            held.append((number[mine], window[mine], part.column(0).to_numpy()[row[mine]]))
             if sum(len(h[1]) for h in held) > GATHERED:
                 yield send()
         if held:
@@ -180,8 +236,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = docs.where(F.col("doc_id").isNotNull())
-    answers = look_up_windows(known, length, 4 * parts).checkpoint()
+    crowded = crowded_anchors(known, length)
+    answers = look_up_windows(known, length, 4 * parts, crowded).checkpoint()
     removed = answers.where(F.col("strings") != 0).unionByName(compare_windows(known, answers, length, 4 * parts))
+    if len(crowded):
+        removed = removed.unionByName(compare_strings(known, length, crowded))
     removed = removed.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("window").alias("windows"), F.collect_list("strings").alias("strings"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
