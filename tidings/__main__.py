@@ -11,6 +11,7 @@ from tidings.config import build_session
 from tidings.operators.quality import QualityGateError
 from tidings.plans import (
     activity,
+    automation,
     bursts,
     calendar,
     coordination,
@@ -32,13 +33,14 @@ from tidings.plans import (
     summaries,
     timeline,
     users,
+    vectors,
     weekly,
     words,
 )
 
 _MODULES = [
-    activity, bursts, calendar, coordination, etl, event_context, graph, labels, layout, lines, merges, models, publish, quality, restore,
-    search, similarity, sketches, social, summaries, timeline, users, weekly, words,
+    activity, automation, bursts, calendar, coordination, etl, event_context, graph, labels, layout, lines, merges, models, publish, quality, restore,
+    search, similarity, sketches, social, summaries, timeline, users, vectors, weekly, words,
 ]
 
 

@@ -1,6 +1,5 @@
 """Models over posts and users, trained and applied with ``pyspark.ml``:
-sentiment classification, topics, word vectors, automation scores and user
-segments.  Features come from Spark expressions; fitting is distributed."""
+sentiment classification, topics and user segments.  Features come from Spark expressions; fitting is distributed."""
 
 from __future__ import annotations
 
@@ -13,10 +12,9 @@ from pyspark.ml.feature import (
     StandardScaler,
     StringIndexer,
     VectorAssembler,
-    Word2Vec,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.config import fresh_output_dir
@@ -131,110 +129,6 @@ def topic_model(raw: DataFrame, stop_words: DataFrame, k: int = 8, seed: int = 7
     return mix.select("tweet_id", "topic", "topic_mixture")
 
 
-def word_embeddings(raw: DataFrame, stop_words: DataFrame, neighbours: int = 5, seed: int = 11) -> DataFrame:
-    """``(word, neighbour, rank, similarity)``: each word's nearest words by
-    cosine similarity of Word2Vec vectors.  Candidates come from random
-    hyperplane signatures (bands of bits), so no word is compared with the
-    whole vocabulary."""
-    stops = stopword_list(stop_words)
-    posts = english(raw).select(without_stopwords(words(full_text()), stops).alias("tokens")).where(F.size("tokens") > 1)
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = Word2Vec(vectorSize=32, minCount=1, numPartitions=parts, seed=seed, inputCol="tokens", outputCol="v", maxIter=3).fit(posts)
-    vecs = model.getVectors().select("word", vector_to_array("vector").alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
-    vecs = vecs.select("word", F.transform("v", lambda x: x / norm).alias("u"))
-    # a bucket of a band holds about 32 words, however many there are
-    n_bands, bits = 12, max(1, (vecs.count() // 32).bit_length())
-    planes = _planes(n_bands * bits, 32, seed)
-    sig = F.array(
-        *[
-            F.aggregate(F.zip_with("u", F.array(*[F.lit(c) for c in p]), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x) > 0
-            for p in planes
-        ]
-    )
-    banded = vecs.withColumn("_sig", sig).select(
-        "word",
-        "u",
-        F.posexplode(F.array(*[F.xxhash64(F.slice("_sig", b * bits + 1, bits)) for b in range(n_bands)])).alias("band", "bucket"),
-    )
-    a = banded.select(F.col("word"), F.col("u").alias("ua"), "band", "bucket")
-    b = banded.select(F.col("word").alias("neighbour"), F.col("u").alias("ub"), "band", "bucket")
-    pairs = a.join(b, ["band", "bucket"]).where(F.col("word") != F.col("neighbour")).select("word", "neighbour", "ua", "ub")
-    pairs = pairs.dropDuplicates(["word", "neighbour"])
-    sim = F.aggregate(F.zip_with("ua", "ub", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    scored = pairs.select("word", "neighbour", sim.alias("similarity"))
-    w = Window.partitionBy("word").orderBy(F.col("similarity").desc(), F.col("neighbour"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= neighbours)
-
-
-def _planes(n: int, dim: int, seed: int) -> list[list[float]]:
-    import random
-
-    rng = random.Random(seed)
-    return [[rng.gauss(0.0, 1.0) for _ in range(dim)] for _ in range(n)]
-
-
-def account_features(raw: DataFrame) -> DataFrame:
-    """Per author of distinct posts: volume, rhythm, repetition and profile cues.
-    All are aggregates, so a prolific account is reduced before any shuffle."""
-    posts = with_post_time(distinct_posts(raw, ["user", "extended_tweet"])).where(
-        F.col("user.id").isNotNull() & F.col("post_ts").isNotNull()
-    )
-    rows = posts.select(
-        F.col("user.id").alias("user_id"),
-        "day",
-        F.hour(F.col("post_ts")).alias("_h"),
-        F.xxhash64(F.lower(full_text())).alias("_text"),
-        F.minute(F.col("post_ts")).alias("_m"),
-    )
-    per_day = rows.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("_n"))
-    daily = per_day.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("active_days"),
-        F.avg("_n").alias("posts_per_day"),
-        F.coalesce(F.stddev_pop("_n") / F.avg("_n"), F.lit(0.0)).alias("daily_cv"),
-    )
-    per_hour = rows.groupBy("user_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    hours = per_hour.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_hours"))
-    texts = rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_posts"),
-        F.approx_count_distinct("_text", 0.02).alias("_distinct_texts"),
-        F.approx_count_distinct("_m", 0.02).alias("_distinct_minutes"),
-    )
-    users = build_users(raw).select(
-        "user_id",
-        "user_screen_name",
-        F.coalesce(F.lower("user_description"), F.lit("")).alias("_desc"),
-        F.coalesce(F.lower("user_screen_name"), F.lit("")).alias("_name"),
-    )
-    feats = texts.join(daily, "user_id").join(hours, "user_id").join(users, "user_id", "left")
-    return feats.select(
-        "user_id",
-        "user_screen_name",
-        "n_posts",
-        "active_days",
-        "posts_per_day",
-        "daily_cv",
-        "active_hours",
-        (1.0 - F.least(F.lit(1.0), F.col("_distinct_texts") / F.col("n_posts"))).alias("repeat_share"),
-        (F.col("_desc").rlike(r"\b(automat\w*|bots?|ticker)\b|every few minutes") | F.col("_name").rlike("bot")).alias("profile_says_bot"),
-    )
-
-
-def bot_account_detection(raw: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Accounts scored for automated posting: many posts every day, a steady
-    daily volume, activity round the clock, repeated texts and a profile that
-    says so.  ``score`` is in [0, 1]; ``is_bot`` when it reaches ``threshold``."""
-    f = account_features(raw)
-    volume = F.least(F.lit(1.0), F.log10(F.col("posts_per_day") + 1) / 2)
-    steady = F.when(F.col("active_days") >= 7, F.greatest(F.lit(0.0), 1 - F.col("daily_cv"))).otherwise(0.0)
-    round_clock = F.least(F.lit(1.0), F.col("active_hours") / 20.0)
-    score = (
-        0.3 * volume + 0.2 * steady + 0.15 * round_clock + 0.15 * F.col("repeat_share")
-        + 0.2 * F.col("profile_says_bot").cast("double")
-    )
-    return f.withColumn("score", score).withColumn("is_bot", F.col("score") >= threshold)
-
-
 def user_segments(raw: DataFrame, k: int = 4, seed: int = 3) -> DataFrame:
     """``(user_id, segment, n_posts, followers, english_share, n_langs,
     retweet_share)``: k-means on scaled activity, reach and language mix."""
@@ -287,13 +181,5 @@ def topic_model_posts_job(spark: SparkSession, root: str) -> DataFrame:
     return topic_model(read_raw_posts(spark, root), read_table(spark, root, "stop_words"))
 
 
-def word_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
-    return word_embeddings(read_raw_posts(spark, root), read_table(spark, root, "stop_words"))
-
-
-def bot_account_detection_job(spark: SparkSession, root: str) -> DataFrame:
-    return bot_account_detection(read_raw_posts(spark, root))
-
-
 def user_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return user_segments(read_raw_posts(spark, root))

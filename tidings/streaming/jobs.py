@@ -26,6 +26,8 @@ from tidings.sources.lines import MALFORMED, NOT_A_POST, BLANK, NOTICE, POST, cl
 # Rows may arrive up to six weeks after their post time; state is kept one
 # day longer than that before a window is final.
 LATENESS = "43 days"
+# A post may be delivered again up to this long after its first delivery.
+REPEATED_WITHIN = "50 days"
 STREAM_POST_SCHEMA = StructType(RAW_POST_SCHEMA.fields + [StructField("source_file", StringType())])
 LINE_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
@@ -69,10 +71,15 @@ def run_ingest_posts(stream: DataFrame, out_path: str, checkpoint: str, availabl
 
 
 def run_dedup_posts(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each non-null post id once: the first delivery wins.  The set of
-    seen ids lives in the checkpointed state store (use the RocksDB provider
-    for large id sets)."""
-    rows = flatten_posts(stream.where(F.col("id").isNotNull()), keep=("source_file",)).dropDuplicates(["tweet_id"])
+    """Pass each non-null post id once: the first delivery wins.
+
+    Seen ids live in the checkpointed state store (use the RocksDB provider for
+    large id sets) until no file that may repeat them can arrive: a post comes
+    in its own week or up to six weeks later, counted by delivery."""
+    delivered = F.coalesce(F.to_timestamp(delivery_week("source_file")), F.to_timestamp(F.lit("1970-01-01")))
+    known = stream.where(F.col("id").isNotNull()).withColumn("delivered", delivered).withWatermark("delivered", REPEATED_WITHIN)
+    once = flatten_posts(known, keep=("source_file", "delivered")).dropDuplicatesWithinWatermark(["tweet_id"])
+    rows = once.drop("delivered")
     writer = rows.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     return run_writer(writer, available_now)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidings.functions.time import utc_day
+from tidings.functions.time import delivery_week, utc_day
+from tidings.operators.profiles import dedup_by_key
 from tidings.plans.merges import current_users
 from tidings.schemas import TWEETS_COLUMNS
 from tidings.streaming.jobs import stored_counts
@@ -17,6 +18,14 @@ def ingested_posts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select(*TWEETS_COLUMNS, "source_file")
 
 
+def first_deliveries(spark: SparkSession, out_path: str) -> DataFrame:
+    """The posts that the deduplicating stream passed.  One that came again after its
+    id was forgotten counts with its first delivery."""
+    week = F.coalesce(delivery_week("source_file"), F.lit("1970-01-01").cast("date"))
+    passed = ingested_posts(spark, out_path)
+    return dedup_by_key(passed.withColumn("_week", week), ["tweet_id"], [F.asc("_week")]).drop("_week")
+
+
 def streamed_users(spark: SparkSession, users_path: str) -> DataFrame:
     return current_users(spark, users_path)
 
