@@ -97,13 +97,19 @@ def run_users_upsert(stream: DataFrame, users_path: str, checkpoint: str, availa
     return run_writer(writer, available_now)
 
 
+def week_number(time: str) -> Column:
+    """Weeks since 1970, to store rows by."""
+    return F.floor(F.unix_seconds(time) / (7 * 86400)).cast("int")
+
+
 def _upsert_counts(table_path: str, keys: list[str]):
     """foreachBatch sink: the updated running counts of a batch replace the
-    stored ones (the later batch wins; a replayed batch writes the same values)."""
+    stored ones (the later batch wins; a replayed batch writes the same values).
+    Counts are stored by week, so a batch rewrites the weeks it has news of."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         versioned = batch.withColumn("_order", F.struct(F.lit(batch_id).cast("long").alias("batch_id")))
-        upsert(batch.sparkSession, table_path, versioned, key=keys, order_col="_order", n_buckets=16)
+        upsert(batch.sparkSession, table_path, versioned, key=keys, order_col="_order", bucket=week_number("window_start"))
 
     return sink
 
@@ -175,7 +181,7 @@ def run_author_events(stream: DataFrame, table_path: str, checkpoint: str, avail
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         versioned = batch.withColumn("_order", F.struct(F.lit(0).alias("v")))
-        upsert(batch.sparkSession, table_path, versioned, key=["user_id", "post_id", "post_ts"], order_col="_order", n_buckets=16)
+        upsert(batch.sparkSession, table_path, versioned, key=["user_id", "post_id", "post_ts"], order_col="_order", bucket=week_number("post_ts"))
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run_writer(writer, available_now)
