@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.helpers import posted, raw_posts
+from tests.helpers import posted
 from tidings.operators.posts import flatten_posts
 from tidings.plans import deletions, weekly
 from tidings.plans.etl import build_users

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tidings.functions.time import post_time
 from tidings.operators.common import saved
 from tidings.operators.graph import connected_components
-from tidings.plans.publish import original_text
 from tidings.sources.tables import read_raw_posts
 
 SECONDS = 60

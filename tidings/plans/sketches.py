@@ -38,7 +38,8 @@ def _distinct_with_exact_small(pairs: DataFrame, group: str, item: str, extra_ag
 
 
 def approx_distinct_users_daily(raw: DataFrame) -> DataFrame:
-    """``(day, n_authors_est, n_rows)`` per day with an author and post time."""
+    """``(day, n_authors_est, n_rows)`` per day with an author and post time.  Days
+    estimated below 1,000 authors are counted exactly."""
     rows = with_post_time(raw).where(F.col("user.id").isNotNull() & F.col("day").isNotNull())
     pairs = rows.select("day", F.col("user.id").alias("uid"))
     out = _distinct_with_exact_small(pairs, "day", "uid", [F.count(F.lit(1)).alias("n_rows")])
@@ -46,7 +47,8 @@ def approx_distinct_users_daily(raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_words_weekly(raw: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``(week, n_words_est, n_occurrences)``: vocabulary size of English posts per week."""
+    """``(week, n_words_est, n_occurrences)``: vocabulary size of English posts per week.
+    Weeks estimated below 1,000 words are counted exactly."""
     dated = with_post_time(raw).where(F.col("day").isNotNull()).withColumn("week", week_start("day"))
     occ = english_words(dated, stop_words, keep=("week",))
     out = _distinct_with_exact_small(occ, "week", "word", [F.count(F.lit(1)).alias("n_occurrences")])
