@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidings.operators.common import global_rank
+from tidings.operators.common import bounded_broadcast, global_rank
 from tidings.operators.graph import connected_components, pagerank
 
 
@@ -72,3 +72,12 @@ def test_global_rank_equals_sorted_positions(spark):
     got = {r.word: r.rank for r in global_rank(df, [F.col("n").desc(), F.col("word").asc()]).collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {w: i + 1 for i, (w, _) in enumerate(ordered)}
+
+
+def test_only_small_tables_are_broadcast(spark):
+    def sent(df):
+        return "broadcast" in bounded_broadcast(df, max_rows=100)._jdf.queryExecution().logical().toString().lower()
+
+    small = spark.range(100)
+    assert sent(small) and sent(small.limit(0)) and not sent(spark.range(101))
+    assert not sent(spark.range(70).select(F.repeat(F.lit("x"), F.lit(1 << 20)).alias("text")))

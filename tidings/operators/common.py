@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir
 
-# Largest dimension (in rows) that is ever sent whole to every task.
+# Largest dimension (in rows and in characters) that is ever sent whole to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_SIZE_LIMIT = 1 << 26
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``
-    rows; a larger side is left to a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows``
+    rows and :data:`BROADCAST_SIZE_LIMIT` characters; a larger side is left to a
+    shuffle join."""
+    size = F.coalesce(F.sum(F.length(F.to_json(F.struct("*")))), F.lit(0))
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(df) if n <= max_rows and size <= BROADCAST_SIZE_LIMIT else df
 
 
 def saved(df: DataFrame) -> DataFrame:
