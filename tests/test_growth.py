@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tidings.operators import graph
 from tidings.operators.upsert import live_rows, upsert
 from tidings.plans.similarity import near_duplicate_posts
 from tidings.schemas import RAW_POST_SCHEMA
@@ -25,3 +26,11 @@ def test_no_pair_at_the_least_likeness_is_missed(spark):
     stops = spark.createDataFrame([("en", "the")], "list_name string, word string")
     got = {tuple(r) for r in near_duplicate_posts(_raw(spark.createDataFrame(rows, "id bigint, text string")), stops).collect()}
     assert got == {(2 * i, 2 * i + 1, 0.8) for i in range(1500)}
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    nodes = spark.range(1, 41).withColumnRenamed("id", "node")
+    edges = nodes.where("node < 40").select(F.col("node").alias("src"), (F.col("node") + 1).alias("dst"), F.lit(1.0).alias("weight"))
+    labels = graph.label_propagation(nodes, edges)
+    assert labels.count() == 40
+    assert int(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1 << 40

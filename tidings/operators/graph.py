@@ -1,9 +1,10 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Each round is a join plus an aggregate; high-degree nodes are handled by
-partial aggregation before the shuffle.  Every round is materialised with a
-reliable ``checkpoint()`` (into the session's checkpoint folder), so lineage
-stays short and a lost executor only repeats the current round.
+partial aggregation before the shuffle.  Every round is saved in the session's
+checkpoint folder, so lineage and size estimates stay short and a lost executor
+only repeats the current round.  Joins within a round are merge joins: a table of
+all nodes sent to every task would pass through the driver, round after round.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.config import ensure_checkpoint_dir
 from tidings.operators.common import saved
 
 
@@ -30,25 +30,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     knows, then its smaller ones.  The number of rounds grows with the logarithm
     of a component's size, also for long chains; they stop when nothing changes.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    links = undirected(edges).where(F.col("a") > F.col("b")).checkpoint()
+    links = saved(undirected(edges).where(F.col("a") > F.col("b")))
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         known = both.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
         upward = (
-            both.join(known, F.col("a") == F.col("_a"))
+            both.join(known.hint("merge"), F.col("a") == F.col("_a"))
             .where(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.least("_a", "_least").alias("b"))
             .distinct()
         )
         known = upward.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
         downward = (
-            upward.join(known, F.col("a") == F.col("_a"))
+            upward.join(known.hint("merge"), F.col("a") == F.col("_a"))
             .where(F.col("b") != F.col("_least"))
             .select(F.col("b").alias("a"), F.col("_least").alias("b"))
         )
-        links = downward.unionByName(known.select(F.col("_a").alias("a"), F.col("_least").alias("b"))).distinct().checkpoint()
+        links = saved(downward.unionByName(known.select(F.col("_a").alias("a"), F.col("_least").alias("b"))).distinct())
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break
@@ -65,33 +64,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     ``1 - damping`` teleports evenly.  Rounds stop when the L1 change falls
     below ``tol``.  Scores sum to 1.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    transitions = (
-        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
-    )
+    transitions = saved(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
-    nodes = nodes.checkpoint()
+    nodes = saved(nodes)
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "node bigint, pagerank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
+        return edges.sparkSession.createDataFrame([], "node bigint, pagerank double")
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            transitions.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        new = (
+        new = saved(
             ranks.select("node", "has_out", F.col("rank").alias("_old"))
-            .join(flow, "node", "left")
+            .join(flow.hint("merge"), "node", "left")
             .select("node", "has_out", "_old", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-            .checkpoint()
         )
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
@@ -114,26 +108,19 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, most_rounds: int = 100
     otherwise a hub and its neighbours would swap labels forever.  Ends when no
     node wants to change, else raises after ``most_rounds``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     fwd = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), "weight")
     back = edges.select(F.col("dst").alias("a"), F.col("src").alias("b"), "weight")
-    adj = (
-        fwd.unionByName(back)
-        .where(F.col("a") != F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
-        .checkpoint()
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    adj = saved(fwd.unionByName(back).where(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    labels = saved(nodes.select("node", F.col("node").alias("label")).distinct())
     for turn in range(most_rounds):
         votes = (
-            adj.join(labels.withColumnRenamed("node", "a"), "a")
+            adj.join(labels.withColumnRenamed("node", "a").hint("merge"), "a")
             .groupBy(F.col("b").alias("node"), F.col("label").alias("_new"))
             .agg(F.sum("weight").alias("_w"))
         )
         stays = (F.col("_new") == F.col("label")).alias("_stays")
         best = (
-            votes.join(labels, "node")
+            votes.join(labels.hint("merge"), "node")
             .groupBy("node")
             .agg(F.max(F.struct("_w", stays, F.negative(F.col("_new")).alias("_neg"))).alias("_b"))
             .where(~F.col("_b._stays"))
@@ -141,7 +128,7 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, most_rounds: int = 100
         )
         in_turn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
         adopted = F.when(in_turn, F.coalesce("_new", "label")).otherwise(F.col("label")).alias("label")
-        state = labels.join(best, "node", "left").select("node", adopted, F.col("_new").isNotNull().alias("_open")).checkpoint()
+        state = saved(labels.join(best.hint("merge"), "node", "left").select("node", adopted, F.col("_new").isNotNull().alias("_open")))
         labels = state.select("node", "label")
         if not state.where("_open").limit(1).count():
             return labels
