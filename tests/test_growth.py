@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidings.operators import graph
+from tidings.operators.common import saved
 from tidings.operators.upsert import live_rows, upsert
 from tidings.plans.similarity import near_duplicate_posts
 from tidings.schemas import RAW_POST_SCHEMA
@@ -34,3 +35,16 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark):
     labels = graph.label_propagation(nodes, edges)
     assert labels.count() == 40
     assert int(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1 << 40
+
+
+def test_core_rounds_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df)
+
+    monkeypatch.setattr(graph, "saved", noted)
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src bigint, dst bigint")
+    assert {tuple(r) for r in graph.core_numbers(edges).collect()} == {(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 1, 1)}
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in p for p in plans)

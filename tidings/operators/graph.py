@@ -149,16 +149,16 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     state = saved(degrees.withColumn("core", F.col("n_neighbours")).withColumn("_changed", F.lit(True)))
     from_top = Window.partitionBy("node").orderBy(F.desc("_value"))
     while True:
-        touched = links.join(state.where("_changed").select(F.col("node").alias("b")), "b", "left_semi").select("a").distinct()
+        touched = links.join(state.where("_changed").select(F.col("node").alias("b")).hint("merge"), "b", "left_semi").select("a").distinct()
         values = (
-            links.join(touched, "a", "left_semi")
-            .join(state.select(F.col("node").alias("b"), F.col("core").alias("_theirs")), "b")
-            .join(state.select(F.col("node").alias("a"), F.col("core").alias("_own")), "a")
+            links.join(touched.hint("merge"), "a", "left_semi")
+            .join(state.select(F.col("node").alias("b"), F.col("core").alias("_theirs")).hint("merge"), "b")
+            .join(state.select(F.col("node").alias("a"), F.col("core").alias("_own")).hint("merge"), "a")
             .groupBy(F.col("a").alias("node"), F.least("_theirs", "_own").alias("_value"))
             .agg(F.count(F.lit(1)).alias("_n"))
         )
         reached = values.withColumn("_upto", F.sum("_n").over(from_top)).groupBy("node").agg(F.max(F.least("_value", "_upto")).alias("_new"))
         lower = (F.col("_new") < F.col("core")).alias("_changed")
-        state = saved(state.join(reached, "node", "left").select("node", "n_neighbours", F.coalesce("_new", "core").alias("core"), lower))
+        state = saved(state.join(reached.hint("merge"), "node", "left").select("node", "n_neighbours", F.coalesce("_new", "core").alias("core"), lower))
         if not state.where("_changed").limit(1).count():
             return state.select("node", "n_neighbours", F.col("core").cast("int").alias("core_number"))
