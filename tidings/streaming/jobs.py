@@ -28,6 +28,7 @@ from tidings.sources.lines import MALFORMED, NOT_A_POST, BLANK, NOTICE, POST, cl
 LATENESS = "43 days"
 # A post may be delivered again up to this long after its first delivery.
 REPEATED_WITHIN = "50 days"
+LINE_BATCH_BYTES = 256 << 20
 STREAM_POST_SCHEMA = StructType(RAW_POST_SCHEMA.fields + [StructField("source_file", StringType())])
 LINE_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
@@ -187,10 +188,15 @@ def run_author_events(stream: DataFrame, table_path: str, checkpoint: str, avail
     return run_writer(writer, available_now)
 
 
-def read_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw lines from files arriving in ``landing``.  Lines need no order,
+    so without ``max_files_per_trigger`` a batch takes files up to
+    :data:`LINE_BATCH_BYTES`, however many and small they are."""
     reader = spark.readStream.schema(LINE_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", LINE_BATCH_BYTES)
     return reader.load(landing)
 
 
