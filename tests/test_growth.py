@@ -48,3 +48,22 @@ def test_core_rounds_send_no_table_through_the_driver(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src bigint, dst bigint")
     assert {tuple(r) for r in graph.core_numbers(edges).collect()} == {(1, 2, 2), (2, 2, 2), (3, 3, 2), (4, 1, 1)}
     assert len(plans) > 2 and not any("BroadcastHashJoin" in p for p in plans)
+
+
+def test_an_upsert_computes_its_rows_once(spark, tmp_out):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(x):
+        seen.add(1)
+        return x
+
+    def rows(first, version):
+        order = F.struct(F.lit(version).alias("v"))
+        return spark.range(first, first + 20).select(F.col("id").alias("key"), F.lit(version).alias("value"), order.alias("_order"))
+
+    upsert(spark, f"{tmp_out}/t", rows(0, 1), "key", "_order", n_buckets=4)
+    upsert(spark, f"{tmp_out}/t", rows(10, 2).withColumn("key", counted("key")), "key", "_order", n_buckets=4)
+    assert seen.value == 20
+    stored = {(r.key, r.value) for r in live_rows(spark.read.parquet(f"{tmp_out}/t")).collect()}
+    assert stored == {(k, 1 if k < 10 else 2) for k in range(30)}

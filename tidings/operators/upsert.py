@@ -4,9 +4,9 @@ The table is partitioned on its key into ``bucket=<n>`` folders, by hash or by a
 rule of the caller's that keeps keys changed together in few folders.  An
 upsert reads only the buckets its incoming keys touch, keeps the greatest
 version per key (by an order column stored with each row), drops deleted
-keys, and replaces just those buckets (dynamic partition overwrite).  The
-merged buckets are checkpointed first, so the write never reads the files it
-replaces.  Re-applying the same batch leaves the table unchanged.
+keys, and replaces just those buckets (dynamic partition overwrite, which puts
+new files in place of those it read once all are written).  Re-applying the same
+batch leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.config import ensure_checkpoint_dir
 from tidings.sources.tables import read_if_present
 
 DEFAULT_BUCKETS = 64
@@ -59,7 +58,6 @@ def upsert(
     DataFrame with the key columns) are kept as tombstones (``_deleted`` true)
     that stay deleted in later merges; :func:`live_rows` hides them.
     """
-    ensure_checkpoint_dir(spark)
     bucket = bucket_of(key, n_buckets) if bucket is None else bucket
     changes = incoming.withColumn(DELETED, F.lit(False))
     if deletes is not None:
@@ -67,16 +65,23 @@ def upsert(
         gone = deletes.select(*_keys(key)).distinct().withColumn(DELETED, F.lit(True))
         changes = changes.unionByName(gone, allowMissingColumns=True)
     current = read_if_present(spark, path)
-    if current is not None:
+    if current is None:
+        _replace_buckets(latest_per_key(changes, key, order_col).withColumn("bucket", bucket), path)
+        return
+    # computed once, though read for the folders and for the merge
+    changes = changes.persist()
+    try:
         # one number per folder of the table
         touched = [r.b for r in changes.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
-            return
-        existing = current.where(F.col("bucket").isin(touched)).drop("bucket")
-        changes = existing.unionByName(changes.select(*existing.columns))
-    merged = latest_per_key(changes, key, order_col).withColumn("bucket", bucket)
-    if current is not None:
-        merged = merged.checkpoint()
+        if touched:
+            existing = current.where(F.col("bucket").isin(touched)).drop("bucket")
+            both = existing.unionByName(changes.select(*existing.columns))
+            _replace_buckets(latest_per_key(both, key, order_col).withColumn("bucket", bucket), path)
+    finally:
+        changes.unpersist()
+
+
+def _replace_buckets(merged: DataFrame, path: str) -> None:
     # every touched bucket holds at least the touching key, so each is replaced;
     # a large one is written by several tasks
     writer = merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
