@@ -67,3 +67,10 @@ def test_an_upsert_computes_its_rows_once(spark, tmp_out):
     assert seen.value == 20
     stored = {(r.key, r.value) for r in live_rows(spark.read.parquet(f"{tmp_out}/t")).collect()}
     assert stored == {(k, 1 if k < 10 else 2) for k in range(30)}
+
+
+def test_rows_saved_by_a_column_are_read_by_its_value(spark):
+    rows = spark.sql("SELECT id, IF(id % 3 = 0, NULL, date_add(DATE'2021-01-04', CAST(id % 3 AS INT) * 7)) AS week FROM range(30)")
+    stored = saved(rows, by="week")
+    assert stored.where("week IS NULL").count() == 10 and set(stored.collect()) == set(rows.select(*stored.columns).collect())
+    assert len(stored.where("week = DATE'2021-01-11'").select(F.input_file_name()).distinct().collect()) == 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir, fresh_output_dir
 from tidings.functions.time import delivery_week
+from tidings.operators.common import saved
 from tidings.operators.posts import flatten_posts
 from tidings.operators.profiles import latest_profiles, profile_snapshots
 from tidings.operators.upsert import live_rows, upsert
@@ -80,8 +81,8 @@ def pending_files(raw: DataFrame, done: DataFrame | None) -> DataFrame:
 def incremental_ingest(spark: SparkSession, raw: DataFrame, out_dir: str, max_batches: int | None = None) -> int:
     """Ingest ``raw`` one delivery week at a time into ``out_dir``.
 
-    The files are listed once.  Each batch reads only the part of ``raw`` that
-    holds its files, writes its ``Tweets`` rows (plus ``source_file``) into its
+    The files are listed once and those to ingest are read once, into a folder per
+    week.  Each batch reads its week's folder, writes its ``Tweets`` rows (plus ``source_file``) into its
     own ``batch_id`` partition (replaced if the batch is redone), merges its
     profiles into ``Users``, and only then records its files as processed.
     Such a file is not ingested again, so stopping after any batch and
@@ -93,12 +94,15 @@ def incremental_ingest(spark: SparkSession, raw: DataFrame, out_dir: str, max_ba
     done = read_if_present(spark, state_path)
     next_id = 0 if done is None else done.agg(F.max("batch_id")).first()[0] + 1
     pending = pending_files(raw, done).checkpoint()
-    span = [F.min("source_file").alias("first"), F.max("source_file").alias("last")]
-    weeks = pending.groupBy("week").agg(*span).orderBy(F.col("week").asc_nulls_first()).collect()[:max_batches]
+    weeks = [r.week for r in pending.select("week").distinct().orderBy(F.col("week").asc_nulls_first()).collect()][:max_batches]
+    if not weeks:
+        return 0
+    # a missing week comes first, so it is always among those to ingest
+    due = pending.where(F.col("week").isNull() | (F.col("week") <= F.lit(weeks[-1])))
+    arrived = saved(raw.join(due.withColumnRenamed("week", "_week"), "source_file"), by="_week")
     for batch_id, week in enumerate(weeks, next_id):
-        files = pending.where(F.col("week").eqNullSafe(F.lit(week.week))).select("source_file")
-        # a week's files have neighbouring names, so the scan can skip the others
-        batch = raw.where(F.col("source_file").between(week["first"], week["last"])).join(files, "source_file", "left_semi")
+        files = pending.where(F.col("week").eqNullSafe(F.lit(week))).select("source_file")
+        batch = arrived.where(F.col("_week").eqNullSafe(F.lit(week))).drop("_week")
         (
             flatten_posts(batch, keep=("source_file",))
             .withColumn("batch_id", F.lit(batch_id))
