@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tidings.config import ensure_checkpoint_dir, fresh_output_dir
 from tidings.functions.time import delivery_week
-from tidings.operators.common import global_rank
+from tidings.operators.common import global_rank, saved
 from tidings.operators.posts import flatten_posts, with_post_time
 from tidings.operators.profiles import profile_snapshots
 from tidings.operators.series import fill_day_gaps
@@ -127,23 +127,21 @@ def weekly_update(spark: SparkSession, posts: DataFrame, lines: DataFrame, stop_
     """Bring all drops in ``posts`` (by ``source_file``) and ``lines`` (by ``file_name``)
     that are not in the log into ``out_dir``, in order of date, at most ``most`` of them.
 
-    Returns the log, one row per drop.  Only the files of a new drop are read for it."""
+    Returns the log, one row per drop.  The files of new drops are read once, into a
+    folder per drop."""
     ensure_checkpoint_dir(spark)
     sources = [("source_file", posts), ("file_name", lines)]
-    names = [table.select(F.col(name).alias("name"), F.lit(name).alias("source")).distinct() for name, table in sources]
-    span = [F.min("name").alias("first"), F.max("name").alias("last")]
-    spans = names[0].unionByName(names[1]).groupBy(delivery_week("name").alias("date"), "source").agg(*span).collect()
+    found = {name: {r.date for r in table.select(delivery_week(name).alias("date")).distinct().collect()} for name, table in sources}
     known = {d.drop_date for d in finished_drops(spark, out_dir)}
-    dates = sorted({s.date for s in spans} - known, key=lambda d: (d is not None, d))
-
-    def files_of(date: dt.date | None) -> dict[str, DataFrame]:
-        # a drop's files have neighbouring names, so the scan can skip the others
-        found = {s.source: s for s in spans if s.date == date}
-        return {n: t.where(F.col(n).between(found[n]["first"], found[n]["last"]) & delivery_week(n).eqNullSafe(F.lit(date))) for n, t in sources if n in found}
-
-    for date in dates[:most]:
-        files = files_of(date)
-        add_drop(spark, out_dir, date, stop_words, files.get("source_file"), files.get("file_name"))
+    dates = sorted(set().union(*found.values()) - known, key=lambda d: (d is not None, d))[:most]
+    arrived = {}
+    for name, table in sources:
+        if due := found[name] & set(dates):
+            wanted = F.coalesce(F.col("_drop").isin([d for d in due if d is not None]), F.lit(None in due))
+            arrived[name] = saved(table.withColumn("_drop", delivery_week(name)).where(wanted), by="_drop")
+    for date in dates:
+        drop = {name: rows.where(F.col("_drop").eqNullSafe(F.lit(date))).drop("_drop") for name, rows in arrived.items() if date in found[name]}
+        add_drop(spark, out_dir, date, stop_words, drop.get("source_file"), drop.get("file_name"))
     return spark.read.parquet(f"{out_dir}/{DROPS}").select(*DROP_COLUMNS)
 
 
