@@ -3,7 +3,7 @@
 Each round is a join plus an aggregate; high-degree nodes are handled by
 partial aggregation before the shuffle.  Every round is saved in the session's
 checkpoint folder, so lineage and size estimates stay short and a lost executor
-only repeats the current round.  Joins within a round are merge joins: a table of
+only repeats the current round.  Except in PageRank, joins within a round are merge joins: a table of
 all nodes sent to every task would pass through the driver, round after round.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidings.config import ensure_checkpoint_dir
 from tidings.operators.common import saved
 
 
@@ -64,28 +65,33 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     ``1 - damping`` teleports evenly.  Rounds stop when the L1 change falls
     below ``tol``.  Scores sum to 1.
     """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    transitions = saved(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
+    transitions = (
+        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
+    )
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
     nodes = nodes.join(has_out, "node", "left").select("node", F.coalesce("_has_out", F.lit(False)).alias("has_out"))
-    nodes = saved(nodes)
+    nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
-        return edges.sparkSession.createDataFrame([], "node bigint, pagerank double")
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+        return spark.createDataFrame([], "node bigint, pagerank double")
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
         flow = (
-            transitions.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
+            transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        new = saved(
+        new = (
             ranks.select("node", "has_out", F.col("rank").alias("_old"))
-            .join(flow.hint("merge"), "node", "left")
+            .join(flow, "node", "left")
             .select("node", "has_out", "_old", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+            .checkpoint()
         )
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
