@@ -9,6 +9,8 @@ it returns the running query.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,7 +20,7 @@ from tidings.functions.text import full_text, hashtags
 from tidings.functions.time import delivery_week
 from tidings.operators.asof import DAY_MICROS
 from tidings.operators.posts import flatten_posts, with_post_time
-from tidings.operators.profiles import profile_snapshots
+from tidings.operators.profiles import dedup_by_key, profile_snapshots
 from tidings.operators.upsert import live_rows, upsert
 from tidings.schemas import RAW_POST_SCHEMA
 from tidings.sources.lines import MALFORMED, NOT_A_POST, BLANK, NOTICE, POST, classify_lines, parse_post_lines
@@ -27,7 +29,9 @@ from tidings.sources.lines import MALFORMED, NOT_A_POST, BLANK, NOTICE, POST, cl
 # day longer than that before a window is final.
 LATENESS = "43 days"
 # A post may be delivered again up to this long after its first delivery.
-REPEATED_WITHIN = "50 days"
+REPEATED_WITHIN_DAYS = 50
+# Delivery of files without a readable week, which come first.
+NO_WEEK = dt.date(1970, 1, 1)
 LINE_BATCH_BYTES = 256 << 20
 STREAM_POST_SCHEMA = StructType(RAW_POST_SCHEMA.fields + [StructField("source_file", StringType())])
 LINE_SCHEMA = StructType(
@@ -38,7 +42,10 @@ LINE_SCHEMA = StructType(
 def read_post_stream(
     spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int | None = 1
 ) -> DataFrame:
-    """Stream of raw post rows from files arriving in ``landing`` (oldest first)."""
+    """Stream of raw post rows from files arriving in ``landing`` (oldest first).
+
+    Every batch has a fixed cost for its state and tables, so take more files at a
+    time to catch up with many."""
     reader = spark.readStream.schema(STREAM_POST_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,17 +79,25 @@ def run_ingest_posts(stream: DataFrame, out_path: str, checkpoint: str, availabl
 
 
 def run_dedup_posts(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each non-null post id once: the first delivery wins.
-
-    Seen ids live in the checkpointed state store (use the RocksDB provider for
-    large id sets) until no file that may repeat them can arrive: a post comes
-    in its own week or up to six weeks later, counted by delivery."""
-    delivered = F.coalesce(F.to_timestamp(delivery_week("source_file")), F.to_timestamp(F.lit("1970-01-01")))
-    known = stream.where(F.col("id").isNotNull()).withColumn("delivered", delivered).withWatermark("delivered", REPEATED_WITHIN)
-    once = flatten_posts(known, keep=("source_file", "delivered")).dropDuplicatesWithinWatermark(["tweet_id"])
-    rows = once.drop("delivered")
-    writer = rows.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return run_writer(writer, available_now)
+    """Pass each non-null post id once: the first delivery wins, also among the
+    weeks of one batch.
+
+    Each batch writes what it passes into its own ``batch_id`` folder, replaced on
+    replay, and these folders tell later batches which ids are known.  A batch looks
+    back only as far as a post may be repeated (a post comes in its own week or up
+    to six weeks later, counted by delivery)."""
+    known = stream.where(F.col("id").isNotNull()).withColumn("delivered", F.coalesce(delivery_week("source_file"), F.lit(NO_WEEK)))
+
+    def pass_first(batch: DataFrame, batch_id: int) -> None:
+        first = dedup_by_key(batch, ["tweet_id"], [F.asc("delivered")])
+        if batch_id:
+            since = batch.agg(F.date_sub(F.min("delivered"), REPEATED_WITHIN_DAYS)).first()[0]
+            passed = batch.sparkSession.read.parquet(out_path).where((F.col("batch_id") < batch_id) & (F.col("delivered") >= F.lit(since)))
+            first = first.join(passed.select("tweet_id"), "tweet_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = flatten_posts(known, keep=("source_file", "delivered")).writeStream.foreachBatch(pass_first)
+    return run_writer(writer.option("checkpointLocation", checkpoint), available_now)
 
 
 def run_users_upsert(stream: DataFrame, users_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
