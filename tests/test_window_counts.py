@@ -15,3 +15,15 @@ def test_a_post_from_the_future_makes_no_other_late(spark, tmp_out):
     jobs.run_hashtag_windows(stream, f"{tmp_out}/tags", f"{tmp_out}/c2", size="1 hour", slide="15 minutes")
     got = reports.hashtag_counts(spark, f"{tmp_out}/tags").collect()
     assert len(got) == 4 * len(days) and {r.window_start.date() for r in got} == set(days)
+
+
+def test_posts_collected_again_weeks_later_count(spark, tmp_out):
+    day = dt.date(2021, 1, 4)
+    # the same old post in every file, beside a new one
+    for week in (1, 7, 10):
+        file = f"drop/{day + dt.timedelta(weeks=week)}/a.json"
+        rows = [{"id": i, "lang": "en", "text": "#tag", "created_at": posted(d), "source_file": file} for i, d in ((0, day), (week, day + dt.timedelta(weeks=week, days=6)))]
+        raw_posts(spark, rows).coalesce(1).write.parquet(f"{tmp_out}/landing/week={week}")
+    stream = jobs.read_post_stream(spark, f"{tmp_out}/landing/*")
+    jobs.run_hashtag_windows(stream, f"{tmp_out}/tags", f"{tmp_out}/c")
+    assert {r.n_posts for r in reports.hashtag_counts(spark, f"{tmp_out}/tags").collect() if r.window_start.date() == day} == {3}

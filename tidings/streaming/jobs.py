@@ -25,9 +25,10 @@ from tidings.operators.upsert import live_rows, upsert
 from tidings.schemas import RAW_POST_SCHEMA
 from tidings.sources.lines import MALFORMED, NOT_A_POST, BLANK, NOTICE, POST, classify_lines, parse_post_lines
 
-# Rows may arrive up to six weeks after their post time; state is kept one
-# day longer than that before a window is final.
-LATENESS = "43 days"
+# A row arrives in the week after the one it was written in or up to six weeks later,
+# and may be collected again within three more.  The watermark can be eight days past
+# the start of a delivery week (see with_window_time), so a window is final after 7 + 42 + 21 + 8 days.
+LATENESS = "78 days"
 # A post may be delivered again up to this long after its first delivery.
 REPEATED_WITHIN_DAYS = 50
 # Delivery of files without a readable week, which come first.
