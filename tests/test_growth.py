@@ -9,6 +9,7 @@ from tidings.operators.common import saved
 from tidings.operators.upsert import live_rows, upsert
 from tidings.plans.similarity import near_duplicate_posts
 from tidings.schemas import RAW_POST_SCHEMA
+from tidings.sources.lines import classify_lines, parse_post_lines
 
 
 def _raw(posts):
@@ -74,3 +75,14 @@ def test_rows_saved_by_a_column_are_read_by_its_value(spark):
     stored = saved(rows, by="week")
     assert stored.where("week IS NULL").count() == 10 and set(stored.collect()) == set(rows.select(*stored.columns).collect())
     assert len(stored.where("week = DATE'2021-01-11'").select(F.input_file_name()).distinct().collect()) == 1
+
+
+def test_a_line_is_parsed_once_for_all_rules(spark):
+    # lines made up for the test
+    lines = spark.createDataFrame([('{"id": 1, "text": "a"}',), ('{"limit": {}}',), ('{"id": 2}{}',), (" ",), (None,)], "line string")
+    posts = parse_post_lines(classify_lines(lines))
+    assert [(r.id, r.text) for r in posts.collect()] == [(1, "a")]
+    plan = posts._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+    # in a list and in an object
+    assert plan.count("parsejson") == 2
+    assert classify_lines(lines).count() == 5

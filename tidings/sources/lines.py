@@ -74,7 +74,9 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # anything after it is an error in at least one of the two.
     listed, named = (F.try_parse_json(F.concat(F.lit(a), "body", F.lit(b))) for a, b in (("[", "]"), ('{"a":', "}")))
     single = F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
-    df = lines.withColumn("body", body).withColumn("v", single)
+    # as a generated column the value is parsed once; a filter on the kind would
+    # otherwise repeat the parsing wherever the kind's rules mention it
+    df = lines.withColumn("body", body).withColumn("v", F.explode(F.array(single)))
     v = F.col("v")
     shape = F.schema_of_variant(v)
     is_object = shape.startswith("OBJECT")
