@@ -53,3 +53,15 @@ def test_pairs_across_weeks_and_a_stop(spark, tmp_out):
         streams = [read_post_stream(spark, f"{tmp_out}/landing/*") for _ in range(2)]
         query = run_quick_reactions(*streams, f"{tmp_out}/out", f"{tmp_out}/checkpoint")
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 6
+
+
+def test_waiting_records_are_kept_on_disk(spark, tmp_out):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    raw_posts(spark, [{"id": 1, "created_at": at(0), "source_file": week(0), "user": {"id": 1}, "text": "rates"}]).write.parquet(f"{tmp_out}/landing/week=0")
+    streams = [read_post_stream(spark, f"{tmp_out}/landing/*", max_files_per_trigger=None) for _ in range(2)]
+    query = run_quick_reactions(*streams, f"{tmp_out}/out", f"{tmp_out}/checkpoint")
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] == 1 and state["customMetrics"]["rocksdbPutCount"] > 0
+    # other queries of the session keep their own kind of store
+    assert spark.conf.get(provider) == before
