@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 from tidings.operators.posts import flatten_posts
+from tidings.operators.upsert import live_rows, upsert
 from tidings.plans.etl import build_users
 from tidings.plans.merges import current_posts, drop_post_versions, incremental_ingest, merge_posts, raw_post_versions, current_users
 from tidings.sources.tables import read_raw_posts, read_table
@@ -54,3 +55,16 @@ def test_post_upsert_is_idempotent(spark, tmp_out):
     assert rows_of(current_posts(spark, path), ["tweet_id", "tweet_text", "user_id"]) == first
     deleted = {r.tweet_id for r in deletes.collect()}
     assert not deleted & {r[0] for r in first}
+
+
+def test_upsert_keeps_the_least_value_and_takes_tables_without_it(spark, tmp_out):
+    path = f"{tmp_out}/t"
+
+    def rows(*found):
+        return spark.createDataFrame(found, "key int, first int, n int").select("key", "first", F.struct("n").alias("_order"))
+
+    upsert(spark, path, rows((1, 0, 5), (2, 0, 5)).drop("first"), "key", "_order", n_buckets=2)
+    upsert(spark, path, rows((1, 3, 6), (3, 3, 6)), "key", "_order", n_buckets=2, least="first")
+    upsert(spark, path, rows((1, 4, 7), (3, 4, 5), (4, 4, 1)), "key", "_order", n_buckets=2, least="first")
+    stored = live_rows(spark.read.option("mergeSchema", True).parquet(path))
+    assert sorted((r.key, r.first, r._order.n) for r in stored.select("key", F.col("first"), "_order").collect()) == [(1, None, 7), (2, None, 5), (3, 3, 6), (4, 4, 1)]

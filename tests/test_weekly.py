@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.helpers import posted
+from tests.helpers import posted, raw_posts
 from tidings.operators.posts import flatten_posts
 from tidings.plans import deletions, weekly
 from tidings.plans.etl import build_users
 from tidings.plans.lines import deleted_posts, parse_json_lines
-from tidings.plans.merges import merge_users_upsert_job
+from tidings.plans.merges import merge_users, merge_users_upsert_job
 from tidings.plans.timeline import daily_post_counts
 from tidings.plans.words import word_counts
 from tidings.sources.tables import read_raw_posts, read_table
@@ -75,6 +75,59 @@ def test_drops_may_lack_fields_or_bring_new_ones(spark, tmp_out):
     assert sorted(r.tweet_id for r in weekly.current_state(spark, tmp_out)["Tweets"].collect()) == [1, 2]
 
 
+def made_up_drops(spark):
+    """Four drops, one without a date, with a post delivered twice, and posts without id, text, time or author."""
+    first, second = dt.date(2021, 1, 4), dt.date(2021, 1, 11)
+    person = {"id": 7, "screen_name": "a", "followers_count": 1}
+    rate = {"created_at": posted(first), "lang": "en", "text": "the rate", "user": person}
+    posts = raw_posts(spark, [
+        {"id": 1, **rate},
+        {"id": 1, **rate},
+        {"id": None, "lang": "en", "text": None, "source_file": "drop/undated.json"},
+        {"id": 2, "created_at": posted(second), "lang": "en", "text": "bank bank bank", "user": {**person, "screen_name": "b"}, "source_file": "drop/2021-01-11/a.json"},
+        {"id": 3, "created_at": "never", "lang": "fr", "text": "taux", "quoted_status": {"user": {"id": 8}}, "source_file": "drop/2021-01-18/a.json"},
+    ])
+    lines = spark.createDataFrame([("drop/2021-01-25/a.json", 1, '{"delete": {"status": {"id": 1}}}')], "file_name string, line_no long, line string")
+    return posts, lines, spark.createDataFrame([("the",)], "word string")
+
+
+MADE_UP_LOG = [
+    (None, 1, 1, 0, None, None, None, None),
+    (dt.date(2021, 1, 4), 2, 3, 1, "rate", 2, dt.date(2021, 1, 4), 2),
+    (dt.date(2021, 1, 11), 1, 4, 1, "bank", 3, dt.date(2021, 1, 4), 2),
+    (dt.date(2021, 1, 18), 1, 5, 2, "bank", 3, dt.date(2021, 1, 4), 2),
+]
+
+
+def test_due_drops_update_each_table_once(spark, tmp_out, monkeypatch):
+    posts, lines, stops = made_up_drops(spark)
+    merges = []
+    monkeypatch.setattr(weekly, "merge_users", lambda *a, **k: merges.append(merge_users(*a, **k)))
+    weekly.weekly_update(spark, posts, lines, stops, tmp_out)
+    assert len(merges) == 1
+    assert [tuple(r)[1:] for r in weekly.finished_drops(spark, tmp_out)] == MADE_UP_LOG
+
+
+def test_log_is_the_same_in_parts_and_after_a_late_stop(spark, tmp_out, monkeypatch):
+    posts, lines, stops = made_up_drops(spark)
+    weekly.weekly_update(spark, posts, lines, stops, tmp_out, most=2)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # users are merged by then, and the log isn't written
+    monkeypatch.setattr(weekly, "live_rows", stop)
+    with pytest.raises(RuntimeError):
+        weekly.weekly_update(spark, posts, lines, stops, tmp_out)
+    monkeypatch.undo()
+    weekly.weekly_update(spark, posts, lines, stops, tmp_out)
+    assert [tuple(r)[1:] for r in weekly.finished_drops(spark, tmp_out)] == MADE_UP_LOG
+    state = weekly.current_state(spark, tmp_out)
+    assert sorted((r.user_id, r.user_screen_name) for r in state["Users"].collect()) == [(7, "b"), (8, None)]
+    assert sorted((r.word, r.n) for r in state["WordCounts"].collect()) == [("bank", 3), ("rate", 2)]
+    assert state["Tweets"].count() == 5
+
+
 def test_deleted_posts_leave_every_table(spark, tmp_out):
     root = data_dir("sf0.01")
     raw, stops = read_raw_posts(spark, root), read_table(spark, root, "stop_words")

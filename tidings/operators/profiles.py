weekly_update: bring all due drops in together

Symptom: catching up on many weekly drops took minutes, as every drop read and rewrote the whole users and word count tables.
Evidence: with 33 drops due (the small input tables), the event log shows 1,200,267 rows read in 532 scans and 1,263 Spark jobs.
Fix: parse the records of all due drops once, update each table once, and work out the log's line for each drop from running totals per word, day and user.
Effect: at 1 GB of input CPU 2126 -> 906 s, shuffle 7.92 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 2.12 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 210 -> 235 MB; at 6 GB of input CPU 6404 -> 2848 s, shuffle 48.94 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 48.95 -> 12.70 GB, longest task 73 -> 49 s, peak JVM execution memory of a task 243 -> 268 MB; with hot keys, at 1 GB of input CPU 2215 -> 739 s, shuffle 7.92 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 2.12 GB, longest task 51 -> 14 s, peak JVM execution memory of a task 210 -> 235 MB.

@@ -53,20 +53,22 @@ def profile_order(extra: list[Column] = ()) -> list[Column]:
     ]
 
 
-def latest_profiles(snapshots: DataFrame, extra_order: list[Column] = (), keep_order: bool = False) -> DataFrame:
+def latest_profiles(snapshots: DataFrame, extra_order: list[Column] = (), keep_order: bool = False, least: str | None = None) -> DataFrame:
     """One row per ``user_id`` holding the winning snapshot (see :func:`profile_order`).
 
     A single aggregate of the maximum sort key: partial aggregation runs before
     the shuffle, so an account seen in millions of posts sends one row per task.
     With ``keep_order`` the winning key (post time, post id, role, ...) is kept
-    as ``_order`` so later merges can compare against it.
+    as ``_order`` so later merges can compare against it.  ``least`` adds the smallest
+    value of that column among all snapshots of the user.
     """
     key = F.struct(*profile_order(list(extra_order)), F.col("role"))
-    best = snapshots.groupBy("user_id").agg(F.max(key).alias("_order"))
+    lowest = [] if least is None else [F.min(least).alias(least)]
+    best = snapshots.groupBy("user_id").agg(F.max(key).alias("_order"), *lowest)
     cols = [F.col("user_id")] + [F.col(f"_order.{c}").alias(c) for c in list(USERS_COLUMNS)[1:]]
     if keep_order:
         cols.append(F.col("_order"))
-    return best.select(*cols)
+    return best.select(*cols, *([] if least is None else [least]))
 
 
 def dedup_by_key(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ and an incremental ingest that resumes where it stopped."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.config import ensure_checkpoint_dir, fresh_output_dir
@@ -54,15 +54,16 @@ def current_posts(spark: SparkSession, path: str) -> DataFrame:
     return live_rows(spark.read.parquet(path)).select(*TWEETS_COLUMNS)
 
 
-def user_versions(snapshots: DataFrame, source_rank: int) -> DataFrame:
-    """Latest profile per user with the order key kept for later merges."""
+def user_versions(snapshots: DataFrame, source_rank: int | Column, least: str | None = None) -> DataFrame:
+    """Latest profile per user with the order key kept for later merges, and the
+    user's smallest value of the column ``least``, if given."""
     snaps = snapshots.withColumn("_src", F.lit(source_rank))
-    return latest_profiles(snaps, extra_order=[F.col("_src")], keep_order=True)
+    return latest_profiles(snaps, extra_order=[F.col("_src")], keep_order=True, least=least)
 
 
-def merge_users(spark: SparkSession, path: str, profiles: DataFrame) -> None:
+def merge_users(spark: SparkSession, path: str, profiles: DataFrame, least: str | None = None) -> None:
     """Upsert profiles (from :func:`user_versions`) into the stored ``Users``."""
-    upsert(spark, path, profiles, key="user_id", order_col=_ORDER)
+    upsert(spark, path, profiles, key="user_id", order_col=_ORDER, least=least)
 
 
 def current_users(spark: SparkSession, path: str) -> DataFrame:
