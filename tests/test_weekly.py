@@ -145,3 +145,35 @@ def test_deleted_posts_leave_every_table(spark, tmp_out):
     assert report["Tweets"][0] > report["Tweets"][1] and report["Tweets"][2] == 0 and report["DailyCounts"][2] > 0
     again = deletions.honour_deletions(spark, tmp_out, raw, gone, stops).collect()
     assert all(r.n_before == r.n_after and r.n_changed == 0 for r in again)
+
+
+def test_deletions_read_the_records_few_times_and_keep_odd_rows(spark, tmp_out, monkeypatch):
+    day, later = dt.date(2021, 1, 4), dt.date(2021, 1, 7)
+    person, other = {"id": 7, "screen_name": "a"}, {"id": 8, "screen_name": "b"}
+    # made-up posts: one delivered twice, one without id, one without text and time
+    made_up = raw_posts(spark, [
+        {"id": 1, "created_at": posted(day), "lang": "en", "text": "rate up", "user": person},
+        {"id": 1, "created_at": posted(day), "lang": "en", "text": "rate up", "user": person},
+        {"id": None, "created_at": posted(day), "lang": "en", "text": "rate the", "user": {**person, "screen_name": "c"}},
+        {"id": 2, "created_at": posted(later), "lang": "fr", "text": "taux", "user": other, "quoted_status": {"user": person}},
+        {"id": 3, "lang": "en", "user": {"id": None}},
+    ])
+    made_up.write.parquet(f"{tmp_out}/raw")
+    raw = spark.read.schema(made_up.schema).parquet(f"{tmp_out}/raw")
+    gone = spark.createDataFrame([(1,), (1,), (3,), (99,), (None,)], "tweet_id bigint")
+    stops = spark.createDataFrame([("the",)], "word string")
+    deletions.store_tables(raw, stops, f"{tmp_out}/tables")
+    reads = []
+
+    def spied(name, function):
+        def call(rows, *args, **kwargs):
+            reads.extend([name] * any("/raw/" in f for f in rows.inputFiles()))
+            return function(rows, *args, **kwargs)
+        monkeypatch.setattr(deletions, name, call)
+
+    for name in ("profile_snapshots", "build_users", "english", "with_post_time"):
+        spied(name, getattr(deletions, name))
+    report = {r.table_name: tuple(r)[1:] for r in deletions.honour_deletions(spark, f"{tmp_out}/tables", raw, gone, stops).collect()}
+    # once for the records left in each of users, words and days, never for the deleted ones
+    assert sorted(reads) == ["build_users", "english", "with_post_time"]
+    assert report == {"Users": (2, 2, 0), "WordCounts": (2, 1, 1), "DailyCounts": (4, 4, 1), "Tweets": (5, 2, 0)}

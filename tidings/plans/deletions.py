@@ -49,30 +49,32 @@ def honour_deletions(spark: SparkSession, folder: str, raw: DataFrame, deleted:
     nothing.  Every table is replaced as a whole and keeps no old file.  Fails with
     :class:`DeletionError` if a deleted id is still there."""
     ids = saved(deleted.select(F.col("tweet_id").alias("_gone")).where("_gone IS NOT NULL").distinct())
-    gone = raw.join(ids, F.col("id") == F.col("_gone"), "left_semi")
+    # few records, of which users, words and days are read
+    gone = saved(raw.join(ids, F.col("id") == F.col("_gone"), "left_semi"))
     left = raw.join(ids, F.col("id") == F.col("_gone"), "left_anti")
 
+    # What is worked out anew is limited to the keys of ``gone`` after its aggregate.
+    # Spark does that before it if the keys are few enough to be broadcast; otherwise
+    # a key with very many records is reduced before it is shuffled.
+
     def users(stored: DataFrame) -> DataFrame:
         seen = saved(profile_snapshots(gone).select(F.col("user_id").alias("_user")).distinct())
-        # records that show one of these users in any role
-        roles = F.array("user.id", "retweeted_status.user.id", "quoted_status.user.id")
-        rows = left.withColumn("_row", F.monotonically_increasing_id())
-        showing = rows.select("*", F.explode(roles).alias("_shown")).join(seen, F.col("_shown") == F.col("_user"), "left_semi").dropDuplicates(["_row"])
-        anew = build_users(showing.drop("_row", "_shown")).join(seen, F.col("user_id") == F.col("_user"), "left_semi")
+        anew = build_users(left).join(seen, F.col("user_id") == F.col("_user"), "left_semi")
         return stored.join(seen, F.col("user_id") == F.col("_user"), "left_anti").unionByName(anew)
 
     def words(stored: DataFrame) -> DataFrame:
         used = saved(word_rows(english(gone)).select(F.col("word").alias("_word")).distinct())
-        anew = count_words(word_rows(english(left)).join(used, F.col("word") == F.col("_word"), "left_semi"))
+        anew = count_words(word_rows(english(left))).join(used, F.col("word") == F.col("_word"), "left_semi")
         others = stored.select("word", "n").join(used, F.col("word") == F.col("_word"), "left_anti")
         return global_rank(others.unionByName(remove_stopwords(anew, stop_words)), [F.desc("n"), F.asc("word")])
 
     def days(stored: DataFrame) -> DataFrame:
         touched = saved(with_post_time(gone).where("day IS NOT NULL").select(F.col("day").alias("_day")).distinct())
-        dated = with_post_time(left).join(touched, F.col("day") == F.col("_day"), "left_semi")
-        anew = dated.groupBy("day").agg(F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("lang") == "en").alias("n_english"))
+        counts = [F.count(F.lit(1)).alias("n_posts"), F.count_if(F.col("lang") == "en").alias("n_english")]
+        anew = with_post_time(left).groupBy("day").agg(*counts).join(touched, F.col("day") == F.col("_day"), "left_semi")
         others = stored.where("n_posts > 0").join(touched, F.col("day") == F.col("_day"), "left_anti")
-        return fill_day_gaps(others.unionByName(anew), ["n_posts", "n_english"])
+        # saved, as filling the gaps reads the series twice
+        return fill_day_gaps(saved(others.unionByName(anew)), ["n_posts", "n_english"])
 
     def posts(stored: DataFrame) -> DataFrame:
         return stored.join(ids, F.col("tweet_id") == F.col("_gone"), "left_anti")
